@@ -65,11 +65,15 @@ def typed_value(field: Column, data_type: T.DataType) -> Column:
     return F.when(present & field.rlike(pattern), field.try_cast(data_type))
 
 
-def raw_columns(line: Column) -> list[Column]:
-    """The 13 typed Raw columns of a CSV line, bound by position."""
-    fields = split_fields(strip_line_end(line))
-    out = []
-    for i, f in enumerate(RAW.fields):
-        value = unquote(field_at(fields, i))
-        out.append(typed_value(value, f.dataType).alias(f.name))
-    return out
+def unquoted_fields(line: Column) -> Column:
+    """The line's fields, split on commas, each without surrounding quotes.
+
+    Computed once per line as an array column; the typed columns then index
+    it, which keeps the generated code small however many fields are read."""
+    return F.transform(split_fields(strip_line_end(line)), unquote)
+
+
+def raw_columns(fields: Column) -> list[Column]:
+    """The 13 typed Raw columns from an array of unquoted fields, by position."""
+    return [typed_value(field_at(fields, i), f.dataType).alias(f.name)
+            for i, f in enumerate(RAW.fields)]

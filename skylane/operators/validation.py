@@ -31,16 +31,19 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     body = join_small(body, headers, ["file_name"], "left")
 
     text = strip_line_end(F.col("line"))
-    fields = split_fields(text)
-    n = F.size(fields)
-    bad_count = ~((n == FIELD_COUNT) | ((n == FIELD_COUNT + 1) & (field_at(fields, FIELD_COUNT) == "")))
+    staged = body.select("file_name", "line_no", "line", "header", text.alias("_text"),
+                         split_fields(text).alias("_raw"))
+    staged = staged.select("*", F.transform(F.col("_raw"), unquote).alias("_fields"))
+    raw, fields = F.col("_raw"), F.col("_fields")
+    n = F.size(raw)
+    bad_count = ~((n == FIELD_COUNT) | ((n == FIELD_COUNT + 1) & (field_at(raw, FIELD_COUNT) == "")))
     bad_value = F.lit(False)
     for i, f in enumerate(RAW.fields):
-        v = unquote(field_at(fields, i))
+        v = field_at(fields, i)
         bad_value = bad_value | ((v != "") & ~is_valid_value(v, f.dataType))
-    reason = (F.when(text == "", "blank")
-              .when(F.col("header").isNotNull() & (text == F.col("header")), "header")
+    reason = (F.when(F.col("_text") == "", "blank")
+              .when(F.col("header").isNotNull() & (F.col("_text") == F.col("header")), "header")
               .when(bad_count, "field_count")
               .when(bad_value, "bad_value"))
-    return (body.select("file_name", "line_no", reason.alias("reason"), "line")
+    return (staged.select("file_name", "line_no", reason.alias("reason"), "line")
             .where(F.col("reason").isNotNull()))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylane.functions.csvtext import raw_columns, strip_line_end
+from skylane.functions.csvtext import raw_columns, strip_line_end, unquoted_fields
 from skylane.schemas import RAW, RAW_CSV_HEADER
 
 RAW_CSV_SCHEMA = T.StructType(
@@ -71,4 +71,5 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``line_no``. Line 1 of each file and empty lines give no row; every other
     line gives one row, malformed cells null."""
     return (lines.where(is_record_line(F.col("line_no"), F.col(line_col)))
-            .select("file_name", "line_no", *raw_columns(F.col(line_col))))
+            .select("file_name", "line_no", unquoted_fields(F.col(line_col)).alias("_fields"))
+            .select("file_name", "line_no", *raw_columns(F.col("_fields"))))

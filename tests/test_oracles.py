@@ -4,6 +4,8 @@ import pytest
 
 from skylane.plans import cleaning as PC
 from skylane.plans import evaluation as PE
+from skylane.plans import messages as PMS
+from skylane.plans import model as PM
 from skylane.plans import reports as PR
 from tests.oracle import assert_same, data_dir
 
@@ -47,6 +49,11 @@ CASES = [
     (PE.class_totals, PE.CLASS_TOTALS_SQL),
     (PE.error_ratios, PE.ERROR_RATIOS_SQL),
     (PE.confusion_rates, PE.CONFUSION_RATES_SQL),
+    (PMS.decode_json, PMS.DECODE_JSON_SQL),
+    (PMS.json_sink, PMS.JSON_SINK_SQL),
+    (PMS.drain_topic, PMS.DRAIN_TOPIC_SQL),
+    (PM.index_categories, PM.INDEX_CATEGORIES_SQL),
+    (PM.one_hot_encode, PM.ONE_HOT_ENCODE_SQL),
 ]
 
 ORDERED = {PR.avg_delay_by_dow, PR.long_delays_by_origin, PR.top_long_delay_origins,
