@@ -90,6 +90,19 @@ class TrainedModel:
     n_sampled: int
     n_delayed: int
 
+    @classmethod
+    def from_model(cls, model: CrossValidatorModel, full_train: DataFrame) -> "TrainedModel":
+        """The record of a loaded model: depths and mean accuracies come from the
+        model; the sample counts are recomputed from the training table."""
+        grid = model.getEstimatorParamMaps()
+        depths = [int(v) for m in grid for p, v in m.items() if p.name == "maxDepth"]
+        metrics = [float(m) for m in model.avgMetrics]
+        best = max(range(len(metrics)), key=lambda i: (metrics[i], -depths[i]))
+        sample = sample_for_training(full_train)
+        n_sampled = sample.count()
+        n_delayed = full_train.where(F.col("depdelay") >= DELAY_THRESHOLD).count()
+        return cls(model, depths, metrics, depths[best], n_sampled, n_delayed)
+
     @property
     def cv_accuracy(self) -> float:
         return self.mean_accuracies[self.depths.index(self.chosen_depth)]

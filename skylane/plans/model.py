@@ -3,9 +3,9 @@ persistence and evaluation of the delay model."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skylane.defaults import MAX_DEPTHS
@@ -14,11 +14,8 @@ from skylane.modeling import training as MT
 from skylane.operators import metrics as M
 from skylane.operators.reports import count_by
 from skylane.schemas import FLIGHT, names
-from skylane.session import new_work_folder
-from skylane.sources.tables import read_table, table_path
-
-_TRAINED: dict[tuple, MT.TrainedModel] = {}
-
+from skylane.session import checkpoint_root, new_work_folder
+from skylane.sources.tables import read_table, table_fingerprint, table_path
 
 def _train(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "flights_train")
@@ -28,19 +25,43 @@ def _test(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "flights_test")
 
 
-def trained_model(spark: SparkSession, tables: str) -> MT.TrainedModel:
-    """The cross-validated model of the tables' training flights. Within one
-    session a model is fitted once per training file version and reused."""
-    path = table_path(tables, "flights_train")
+def model_folder(spark: SparkSession, tables: str) -> str:
+    """Where the delay model of a training table is kept: a folder below the
+    shared checkpoint folder named after the table's files (paths, sizes and
+    change times), so a changed table never reuses an older model."""
+    stamp = table_fingerprint(spark, table_path(tables, "flights_train"))
+    return f"{checkpoint_root(spark)}/skylane-models/delay-{stamp}"
+
+
+def _model_exists(spark: SparkSession, folder: str) -> bool:
     try:
-        st = os.stat(path)
-        version = (st.st_mtime_ns, st.st_size)
-    except OSError:
-        version = None
-    key = (id(spark), os.path.abspath(path), version)
-    if version is None or key not in _TRAINED:
-        _TRAINED[key] = MT.cross_validate(_train(spark, tables))
-    return _TRAINED[key]
+        spark.read.text(f"{folder}/metadata").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def train_and_save(spark: SparkSession, tables: str, model_dir: str | None = None
+                   ) -> tuple[MT.TrainedModel, str]:
+    """Cross-validate on the training table and save the model (overwriting)."""
+    trained = MT.cross_validate(_train(spark, tables), MAX_DEPTHS)
+    path = MT.save_model(trained.model, model_dir or model_folder(spark, tables))
+    return trained, path
+
+
+def saved_model(spark: SparkSession, tables: str) -> str:
+    """Folder of the saved delay model of the tables' training flights; the
+    training job runs first when no model has been saved for them yet."""
+    folder = model_folder(spark, tables)
+    if not _model_exists(spark, folder):
+        train_and_save(spark, tables, folder)
+    return folder
+
+
+def trained_model(spark: SparkSession, tables: str) -> MT.TrainedModel:
+    """The saved cross-validated model with its cross-validation results."""
+    model = MT.load_model(saved_model(spark, tables))
+    return MT.TrainedModel.from_model(model, _train(spark, tables))
 
 
 def index_categories(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,49 +113,47 @@ def cross_validate(spark: SparkSession, tables: str) -> DataFrame:
 def train_delay_model(spark: SparkSession, tables: str, model_dir: str | None = None) -> DataFrame:
     """Training job: sample, cross-validate depths 4-6 on 3 folds, refit the
     best on the whole sample and save the model folder (overwriting)."""
-    trained = MT.cross_validate(_train(spark, tables), MAX_DEPTHS)
-    MT.save_model(trained.model, model_dir or new_work_folder(spark, "model"))
+    trained, _ = train_and_save(spark, tables, model_dir)
     return MT.training_summary(spark, trained)
 
 
 def save_model(spark: SparkSession, tables: str, model_dir: str | None = None) -> DataFrame:
-    """Save the cross-validated model; the folder and the chosen depth."""
+    """Save the cross-validated model to a model folder; the folder and the
+    chosen depth."""
     trained = trained_model(spark, tables)
     path = MT.save_model(trained.model, model_dir or new_work_folder(spark, "model"))
     return spark.createDataFrame([(path, trained.chosen_depth)], "model_path string, max_depth int")
 
 
 def score_batch(spark: SparkSession, tables: str) -> DataFrame:
-    return MT.score(trained_model(spark, tables).model, _test(spark, tables))
+    return MT.score(MT.load_model(saved_model(spark, tables)), _test(spark, tables))
 
 
-def load_model(spark: SparkSession, tables: str, model_dir: str | None = None) -> DataFrame:
-    """Save the model, load the folder once, and score the test flights with it."""
-    path = MT.save_model(trained_model(spark, tables).model,
-                         model_dir or new_work_folder(spark, "model"))
-    loaded = MT.load_model(path)
+def load_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the saved model folder once and score the test flights with it."""
+    loaded = MT.load_model(saved_model(spark, tables))
     return MT.score(loaded, _test(spark, tables))
 
 
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
-    return MT.feature_importances(spark, trained_model(spark, tables).model, _train(spark, tables))
+    return MT.feature_importances(spark, MT.load_model(saved_model(spark, tables)),
+                                  _train(spark, tables))
 
 
 def project_scored(spark: SparkSession, tables: str) -> DataFrame:
     """Scored test flights in the published shape: prediction as pred_dtree,
     no delays and no distance."""
-    scored = MT.score(trained_model(spark, tables).model, _test(spark, tables))
+    scored = MT.score(MT.load_model(saved_model(spark, tables)), _test(spark, tables))
     return scored.select("_id", "dofW", "carrier", "origin", "dest", "crsdephour", "crsdeptime",
                          "crsarrtime", "crselapsedtime", "label",
                          F.col("prediction").alias("pred_dtree"))
 
 
-def evaluate_delay_model(spark: SparkSession, tables: str, model_dir: str | None = None) -> DataFrame:
+def evaluate_delay_model(spark: SparkSession, tables: str) -> DataFrame:
     """Evaluation job: load the saved model, score every test flight, report
     class totals, error ratios, accuracy and confusion rates in one row."""
-    path = MT.save_model(trained_model(spark, tables).model,
-                         model_dir or new_work_folder(spark, "model"))
-    scored = MT.score(MT.load_model(path), _test(spark, tables).select(names(FLIGHT)))
+    scored = MT.score(MT.load_model(saved_model(spark, tables)),
+                      _test(spark, tables).select(names(FLIGHT)))
     return M.evaluation_summary(scored)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +15,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``. Parquet keeps filters and column pruning
     pushed into the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short hash of the files under ``path`` (name, size, change time), read
+    through the cluster's file system, so it works for any storage Spark reads."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    parts = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]

@@ -153,22 +153,23 @@ def stream_enrich(spark: SparkSession, topic_path: str, model_path: str, out_roo
     vocab = vocabulary(model)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
+        screened = screen(batch, vocab).persist()
         try:
-            screened = screen(batch, vocab)
+            received = screened.count()
+            if received == 0:
+                return
             scored = score(model, accepted(screened).select(*MESSAGE_POSITION, *names(FLIGHT)))
             scored = scored.persist()
             write_batch_output(scored_messages(scored, topic), out_root, "scored", batch_id)
             write_batch_output(rejected(screened), out_root, "rejects", batch_id)
-            write_batch_output(batch.agg(F.count(F.lit(1)).alias("n")), out_root, "received", batch_id)
+            write_batch_output(spark.createDataFrame([(received,)], "n bigint"),
+                               out_root, "received", batch_id)
             write_batch_output(count_by(scored.withColumnRenamed("prediction", "pred_dtree"),
                                         ["origin", "pred_dtree"], counted="pred_dtree"),
                                out_root, "by_origin", batch_id)
             scored.unpersist()
         finally:
-            batch.unpersist()
+            screened.unpersist()
 
     return _batch_sink(process, stream_topic(spark, topic_path, max_files_per_trigger),
                        checkpoint, trigger, available_now)
@@ -191,23 +192,63 @@ def stream_batch_counts(spark: SparkSession, topic_path: str, out_root: str, che
                        checkpoint, trigger, available_now)
 
 
+# Group keys of the eight per-batch prediction reports.
+REPORT_KEYS = {
+    "predicted_totals": ["pred_dtree"],
+    "predicted_by_hour": ["crsdephour", "pred_dtree"],
+    "predicted_by_origin": ["origin", "pred_dtree"],
+    "predicted_vs_actual": ["origin", "pred_dtree", "label"],
+    "predicted_by_dest": ["dest", "pred_dtree"],
+    "predicted_by_route": ["origin", "dest", "pred_dtree"],
+    "predicted_by_dow": ["dofW", "pred_dtree"],
+    "predicted_by_carrier": ["carrier", "pred_dtree"],
+}
+_REPORT_COLUMNS = ["crsdephour", "origin", "dest", "dofW", "carrier", "pred_dtree", "label"]
+
+
+def prediction_report_table(scored: DataFrame) -> DataFrame:
+    """All eight reports of a batch of scored records in one aggregation: a
+    grouping set per report, so the batch is read and shuffled once. Each row
+    names its ``report``; ``n`` counts all rows, ``n_pred`` rows with a
+    prediction and ``n_label`` rows with a label."""
+    position = {c: i for i, c in enumerate(_REPORT_COLUMNS)}
+    width = len(_REPORT_COLUMNS)
+
+    def gid(keys: list[str]) -> int:
+        # grouping_id() sets bit (width - 1 - i) when column i is not grouped.
+        return sum(1 << (width - 1 - position[c]) for c in _REPORT_COLUMNS if c not in keys)
+
+    name = F.lit(None).cast(T.StringType())
+    for report, keys in REPORT_KEYS.items():
+        name = F.when(F.grouping_id() == F.lit(gid(keys)), F.lit(report)).otherwise(name)
+    sets = [[F.col(c) for c in keys] for keys in REPORT_KEYS.values()]
+    return (scored.groupingSets(sets, *_REPORT_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("n"), F.count("pred_dtree").alias("n_pred"),
+                 F.count("label").alias("n_label"), name.alias("report")))
+
+
+def report_from_table(table: DataFrame, report: str) -> DataFrame:
+    """One report out of :func:`prediction_report_table`, in its own columns
+    and order (by its keys, nulls first)."""
+    keys = REPORT_KEYS[report]
+    lead = [c for c in table.columns if c == "batch_id"]
+    rows = table.where(F.col("report") == report)
+    if report == "predicted_totals":
+        out = rows.select(*lead, "pred_dtree", "n")
+        order = ["pred_dtree"]
+    elif report == "predicted_vs_actual":
+        out = rows.select(*lead, "origin", "pred_dtree", "n_pred", "label", "n_label")
+        order = ["origin", "label", "pred_dtree"]
+    else:
+        out = rows.select(*lead, *keys, F.col("n_pred").alias("n"))
+        order = keys
+    return out.orderBy(*[F.col(c).asc_nulls_first() for c in lead + order])
+
+
 def prediction_reports(scored: DataFrame) -> dict[str, DataFrame]:
-    """The eight reports of one batch of scored records."""
-    return {
-        "predicted_totals": count_by(scored, "pred_dtree"),
-        "predicted_by_hour": count_by(scored, ["crsdephour", "pred_dtree"], counted="pred_dtree"),
-        "predicted_by_origin": count_by(scored, ["origin", "pred_dtree"], counted="pred_dtree"),
-        "predicted_vs_actual": (
-            scored.groupBy("origin", "pred_dtree", "label")
-            .agg(F.count("pred_dtree").alias("n_pred"), F.count("label").alias("n_label"))
-            .select("origin", "pred_dtree", "n_pred", "label", "n_label")
-            .orderBy(F.col("origin").asc_nulls_first(), F.col("label").asc_nulls_first(),
-                     F.col("pred_dtree").asc_nulls_first())),
-        "predicted_by_dest": count_by(scored, ["dest", "pred_dtree"], counted="pred_dtree"),
-        "predicted_by_route": count_by(scored, ["origin", "dest", "pred_dtree"], counted="pred_dtree"),
-        "predicted_by_dow": count_by(scored, ["dofW", "pred_dtree"], counted="pred_dtree"),
-        "predicted_by_carrier": count_by(scored, ["carrier", "pred_dtree"], counted="pred_dtree"),
-    }
+    """The eight reports of one batch of scored records, each as its own table."""
+    table = prediction_report_table(scored)
+    return {name: report_from_table(table, name) for name in REPORT_KEYS}
 
 
 def stream_prediction_reports(spark: SparkSession, scored_topic_path: str, out_root: str,
@@ -215,17 +256,22 @@ def stream_prediction_reports(spark: SparkSession, scored_topic_path: str, out_r
                               max_files_per_trigger: int | None = None,
                               available_now: bool = False) -> StreamingQuery:
     """The streaming reporter: for each micro-batch of the scored topic, decode
-    the usable messages once (cached), and write the eight prediction reports
-    of that batch alone to ``out_root/<report>/batch_id=<id>``."""
+    the usable messages and compute the eight prediction reports of that batch
+    alone in one aggregation, written to ``out_root/reports/batch_id=<id>``
+    (read one report back with :func:`read_report`)."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        scored = decoded_records(batch, SCORED_READ).persist()
+        table = prediction_report_table(decoded_records(batch, SCORED_READ)).persist()
         try:
-            if scored.isEmpty():
+            if table.isEmpty():
                 return
-            for name, report in prediction_reports(scored).items():
-                write_batch_output(report, out_root, name, batch_id)
+            write_batch_output(table, out_root, "reports", batch_id)
         finally:
-            scored.unpersist()
+            table.unpersist()
 
     return _batch_sink(process, stream_topic(spark, scored_topic_path, max_files_per_trigger),
                        checkpoint, trigger, available_now)
+
+
+def read_report(spark: SparkSession, out_root: str, report: str) -> DataFrame:
+    """One per-batch report of :func:`stream_prediction_reports`, all batches."""
+    return report_from_table(read_batch_output(spark, out_root, "reports"), report)
