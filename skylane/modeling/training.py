@@ -159,8 +159,13 @@ def save_model(model: CrossValidatorModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> CrossValidatorModel:
-    return CrossValidatorModel.load(path)
+def load_model(path: str):
+    """Load a saved delay model: a cross-validated model, or a plain fitted
+    pipeline, whichever the folder holds."""
+    try:
+        return CrossValidatorModel.load(path)
+    except Exception:
+        return PipelineModel.load(path)
 
 
 def score(model, flights: DataFrame) -> DataFrame:

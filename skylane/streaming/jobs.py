@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skylane.defaults import SCORED_TOPIC, STREAM_TRIGGER
 from skylane.functions.messages import decoded_records, encode_json
-from skylane.modeling.training import score
+from skylane.modeling.training import load_model, score
 from skylane.operators.reports import count_by
 from skylane.schemas import FLIGHT, MESSAGE_POSITION, SCORED, SCORED_READ, names
 from skylane.sources.topics import stream_topic
@@ -109,7 +108,7 @@ def stream_score(spark: SparkSession, topic_path: str, model_path: str, out: str
     """Score a flight topic into a Parquet folder of predictions. The model is
     loaded once, before the stream starts; unusable messages are skipped (see
     ``stream_reject_quarantine`` for where they go)."""
-    model = CrossValidatorModel.load(model_path)
+    model = load_model(model_path)
     scored, _ = score_stream(stream_topic(spark, topic_path, max_files_per_trigger), model)
     return _file_sink(scored, out, checkpoint, trigger, available_now)
 
@@ -135,7 +134,7 @@ def stream_reject_quarantine(spark: SparkSession, topic_path: str, model_path: s
                              available_now: bool = False) -> StreamingQuery:
     """Route messages the scorer cannot use, with their reason and unchanged
     text, to a reject folder; the stream goes on."""
-    vocab = vocabulary(CrossValidatorModel.load(model_path))
+    vocab = vocabulary(load_model(model_path))
     rejects = rejected(screen(stream_topic(spark, topic_path, max_files_per_trigger), vocab))
     return _file_sink(rejects, out, checkpoint, trigger, available_now)
 
@@ -149,7 +148,7 @@ def stream_enrich(spark: SparkSession, topic_path: str, model_path: str, out_roo
     ``scored`` topic folder, send rejects to ``rejects``, and report the
     messages received (``received``) and predictions by origin (``by_origin``).
     Each output is written per ``batch_id``, so a replayed batch overwrites itself."""
-    model = CrossValidatorModel.load(model_path)
+    model = load_model(model_path)
     vocab = vocabulary(model)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylane.functions.messages import is_single_object, parse_single_object
-from skylane.schemas import FLIGHT, MESSAGE_POSITION
+from skylane.schemas import FLIGHT, MESSAGE_POSITION, names
 
 FEATURE_FIELDS = ("dofW", "carrier", "origin", "dest", "crsdephour", "crsdeptime",
                   "crsarrtime", "crselapsedtime", "dist")
@@ -54,9 +54,10 @@ def _reason(msg: Column, decoded: Column, record: Column, vocab: dict[str, list[
 
 
 def screen(messages: DataFrame, vocab: dict[str, list[str]], msg: str = "msg") -> DataFrame:
-    """Each message with its position, text, ``reason`` (null when it can be
-    scored) and the typed Flight fields. Works on a stream or a batch."""
-    keep = [c for c in [*MESSAGE_POSITION, msg] if c in messages.columns]
+    """Each message with its own columns (position, text), ``reason`` (null
+    when it can be scored) and the typed Flight fields. Works on a stream or a
+    batch."""
+    keep = [c for c in messages.columns if c not in names(FLIGHT)]
     parsed = messages.select(*keep, parse_single_object(F.col(msg), FLIGHT).alias("_parsed"))
     decoded = is_single_object(F.col("_parsed"))
     record = F.col("_parsed")[0]
