@@ -65,15 +65,17 @@ def typed_value(field: Column, data_type: T.DataType) -> Column:
     return F.when(present & field.rlike(pattern), field.try_cast(data_type))
 
 
-def unquoted_fields(line: Column) -> Column:
-    """The line's fields, split on commas, each without surrounding quotes.
+def raw_fields(line: Column) -> Column:
+    """The line's comma-separated fields (trailing carriage return removed)."""
+    return split_fields(strip_line_end(line))
 
-    Computed once per line as an array column; the typed columns then index
-    it, which keeps the generated code small however many fields are read."""
-    return F.transform(split_fields(strip_line_end(line)), unquote)
 
+def field_texts(fields: Column, count: int = FIELD_COUNT) -> list[Column]:
+    """The first ``count`` fields of a split line, each without surrounding
+    quotes; null when the line is shorter. Named ``_f0``, ``_f1``..."""
+    return [unquote(field_at(fields, i)).alias(f"_f{i}") for i in range(count)]
 
-def raw_columns(fields: Column) -> list[Column]:
-    """The 13 typed Raw columns from an array of unquoted fields, by position."""
-    return [typed_value(field_at(fields, i), f.dataType).alias(f.name)
-            for i, f in enumerate(RAW.fields)]
+
+def raw_columns(texts: list[Column]) -> list[Column]:
+    """The 13 typed Raw columns from the unquoted field texts, by position."""
+    return [typed_value(t, f.dataType).alias(f.name) for t, f in zip(texts, RAW.fields)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylane.functions.csvtext import raw_columns, strip_line_end, unquoted_fields
+from skylane.functions.csvtext import FIELD_COUNT, field_texts, raw_columns, raw_fields, strip_line_end
 from skylane.schemas import RAW, RAW_CSV_HEADER
 
 RAW_CSV_SCHEMA = T.StructType(
@@ -70,6 +70,11 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Type a table of CSV export lines into Raw rows, keeping ``file_name`` and
     ``line_no``. Line 1 of each file and empty lines give no row; every other
     line gives one row, malformed cells null."""
+    # Three projections: split once, unquote each field once, then type. Each
+    # step's columns are used several times by the next, so the optimizer keeps
+    # them apart and the generated code stays small.
     return (lines.where(is_record_line(F.col("line_no"), F.col(line_col)))
-            .select("file_name", "line_no", unquoted_fields(F.col(line_col)).alias("_fields"))
-            .select("file_name", "line_no", *raw_columns(F.col("_fields"))))
+            .select("file_name", "line_no", raw_fields(F.col(line_col)).alias("_fields"))
+            .select("file_name", "line_no", *field_texts(F.col("_fields")))
+            .select("file_name", "line_no",
+                    *raw_columns([F.col(f"_f{i}") for i in range(FIELD_COUNT)])))
