@@ -121,7 +121,9 @@ def cross_validate(full_train: DataFrame, depths: Sequence[int] = MAX_DEPTHS,
                    seed: int = SAMPLE_SEED, max_bins: int = MAX_BINS,
                    parallelism: int = 3) -> TrainedModel:
     """Sample, then compare tree depths by mean ``folds``-fold accuracy and refit
-    the best (the smaller depth on ties) on the whole sample."""
+    the best (the smaller depth on ties) on the whole sample. The training rows
+    and the sample are cached while the indexer and the trees are fitted."""
+    full_train = full_train.persist(StorageLevel.MEMORY_AND_DISK)
     sample = with_fold(sample_for_training(full_train, fraction, seed), folds, seed,
                        columns=names(FLIGHT))
     sample = drop_outcome_columns(sample).persist(StorageLevel.MEMORY_AND_DISK)
@@ -136,6 +138,7 @@ def cross_validate(full_train: DataFrame, depths: Sequence[int] = MAX_DEPTHS,
         model = cv.fit(sample)
     finally:
         sample.unpersist()
+        full_train.unpersist()
     metrics = [float(m) for m in model.avgMetrics]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -list(depths)[i]))
     return TrainedModel(model, list(depths), metrics, list(depths)[best], counts["n"], n_delayed)

@@ -95,6 +95,20 @@ def delayed_by(flights: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return count_by(delayed, [*keys, "delayed"], counted="delayed").select(*keys, "delayed", "n")
 
 
+def delay_rate_by(flights: DataFrame, keys: str | Sequence[str],
+                  threshold: float = DELAY_THRESHOLD) -> DataFrame:
+    """Flights, delayed flights (``threshold`` minutes or more) and their share
+    per group of ``keys``, in one aggregation; ordered by the keys. Flights
+    with an unknown delay count in ``n`` but not in the share's numerator."""
+    keys = _keys(keys)
+    d = F.col("depdelay")
+    return (flights.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(d >= F.lit(threshold)).alias("n_delayed"))
+            .withColumn("delay_rate", F.try_divide(F.col("n_delayed").cast("double"),
+                                                   F.col("n").cast("double")))
+            .orderBy(*[F.col(k).asc_nulls_first() for k in keys]))
+
+
 def filter_delayed(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:
     """Flights in the delayed class, all columns kept; null delays dropped."""
     return flights.where(F.col("depdelay") >= F.lit(threshold))

@@ -53,6 +53,12 @@ def delayed_by_carrier(spark: SparkSession, tables: str) -> DataFrame:
     return R.delayed_by(_train(spark, tables), "carrier")
 
 
+def delay_rate_by_origin_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of training departures 40 or more minutes late per origin and
+    scheduled hour: where and when delays concentrate (evening hubs)."""
+    return R.delay_rate_by(_train(spark, tables), ["origin", "crsdephour"])
+
+
 def filter_delayed(spark: SparkSession, tables: str) -> DataFrame:
     return R.filter_delayed(_train(spark, tables))
 
@@ -147,3 +153,9 @@ SORT_REPORT_SQL = """
 SELECT origin, dest, 1.0 AS delayed, count(*) AS n FROM flights_train WHERE depdelay >= 40
 GROUP BY origin, dest ORDER BY n DESC, origin, dest
 """
+
+DELAY_RATE_BY_ORIGIN_HOUR_SQL = """
+SELECT origin, crsdephour, count(*) AS n, count(*) FILTER (WHERE depdelay >= 40) AS n_delayed,
+       CAST(count(*) FILTER (WHERE depdelay >= 40) AS DOUBLE) / count(*) AS delay_rate
+FROM flights_train GROUP BY origin, crsdephour ORDER BY origin NULLS FIRST, crsdephour NULLS FIRST
+"""

@@ -35,6 +35,7 @@ CASES = [
     (PR.delayed_by_dow, PR.DELAYED_BY_DOW_SQL),
     (PR.delayed_by_hour, PR.DELAYED_BY_HOUR_SQL),
     (PR.delayed_by_carrier, PR.DELAYED_BY_CARRIER_SQL),
+    (PR.delay_rate_by_origin_hour, PR.DELAY_RATE_BY_ORIGIN_HOUR_SQL),
     (PR.filter_delayed, PR.FILTER_DELAYED_SQL),
     (PR.bucketize_delay, PR.BUCKETIZE_DELAY_SQL),
     (PR.sql_over_view, PR.SQL_OVER_VIEW_SQL),
@@ -56,7 +57,7 @@ CASES = [
     (PM.one_hot_encode, PM.ONE_HOT_ENCODE_SQL),
 ]
 
-ORDERED = {PR.avg_delay_by_dow, PR.long_delays_by_origin, PR.top_long_delay_origins,
+ORDERED = {PR.avg_delay_by_dow, PR.delay_rate_by_origin_hour, PR.long_delays_by_origin, PR.top_long_delay_origins,
            PR.delayed_by_dest, PR.delayed_by_route, PR.delayed_by_dow, PR.delayed_by_hour,
            PR.delayed_by_carrier, PR.delay_status_by_origin, PR.class_balance, PR.sort_report,
            PE.predicted_by_hour, PE.predicted_by_origin, PE.predicted_by_dest,
