@@ -44,9 +44,25 @@ def _batch_sink(process: Callable[[DataFrame, int], None], source: DataFrame, ch
     return with_trigger(writer, trigger, available_now).start()
 
 
-def write_batch_output(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Replace the output of one micro-batch: folder ``root/name/batch_id=<id>``."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/batch_id={batch_id}")
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write job has committed ``folder`` (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def write_batch_output(df: DataFrame, root: str, name: str, batch_id: int,
+                       published: bool = False) -> None:
+    """Write the output of one micro-batch to folder ``root/name/batch_id=<id>``.
+
+    A replayed batch replaces its own earlier output. With ``published`` (a
+    topic other jobs consume) a batch whose output was already committed is
+    left as it is, so consumers never see a message twice: the replay reads the
+    same input files and would write the same messages."""
+    folder = f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
+    if published and _committed(df.sparkSession, folder):
+        return
+    df.write.mode("overwrite").parquet(folder)
 
 
 def read_batch_output(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -159,7 +175,8 @@ def stream_enrich(spark: SparkSession, topic_path: str, model_path: str, out_roo
                 return
             scored = score(model, accepted(screened).select(*MESSAGE_POSITION, *names(FLIGHT)))
             scored = scored.persist()
-            write_batch_output(scored_messages(scored, topic), out_root, "scored", batch_id)
+            write_batch_output(scored_messages(scored, topic), out_root, "scored", batch_id,
+                               published=True)
             write_batch_output(rejected(screened), out_root, "rejects", batch_id)
             write_batch_output(spark.createDataFrame([(received,)], "n bigint"),
                                out_root, "received", batch_id)

@@ -182,3 +182,17 @@ def test_publish_file_sends_each_line_once(spark, scratch):
     assert sorted(r.msg for r in sent.collect()) == sorted(lines)
     again = publish_file(spark, path, topic, "ontime.flights")
     assert again.count() == 21 and read_topic(spark, topic).count() == 42
+
+
+def test_enrich_restart_neither_repeats_nor_loses(spark, topic, model_path, scratch):
+    from skylane.streaming.runner import stop_after_batches
+    out, ckpt = os.path.join(scratch, "enrich"), os.path.join(scratch, "ckpt")
+    first = J.stream_enrich(spark, topic, model_path, out, ckpt, trigger="1 second",
+                            max_files_per_trigger=1)
+    assert stop_after_batches(first, 1) >= 1
+    drain(J.stream_enrich(spark, topic, model_path, out, ckpt, trigger="1 second",
+                          max_files_per_trigger=1))
+    published = J.read_batch_output(spark, out, "scored")
+    assert published.count() == 63
+    assert published.select("topic_partition", "topic_offset").distinct().count() == 63
+    assert J.read_batch_output(spark, out, "received").agg(F.sum("n")).first()[0] == len(payloads())
