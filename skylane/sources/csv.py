@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skylane.functions.csvtext import FIELD_COUNT, field_texts, raw_columns, raw_fields, strip_line_end
+from skylane.operators.joins import BROADCAST_LIMIT_BYTES
 from skylane.schemas import RAW, RAW_CSV_HEADER
 
 RAW_CSV_SCHEMA = T.StructType(
@@ -53,14 +54,35 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn(
         "lines_before", F.coalesce(F.sum("block_lines").over(earlier), F.lit(0)))
-    return (lines.join(blocks.select("file_name", "block_start", "first_pos", "lines_before"),
-                       ["file_name", "block_start"])
+    blocks = blocks.select("file_name", "block_start", "first_pos", "lines_before")
+    if _block_table_bytes(spark, paths) <= BROADCAST_LIMIT_BYTES:
+        blocks = F.broadcast(blocks)
+    return (lines.join(blocks, ["file_name", "block_start"])
             .select("file_name",
                     (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1)
                     .cast(T.LongType()).alias("line_no"),
                     "line"))
 
 
+def _block_table_bytes(spark: SparkSession, paths: str | list[str]) -> int:
+    """Upper bound of the per-block table's size, from the file listing alone:
+    at most one row per split of each file (path plus three numbers)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    split = max(1, int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b")))
+    total = 0
+    for path in [paths] if isinstance(paths, str) else paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        for status in fs.globStatus(p) or []:
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                rows = -(-f.getLen() // split) + 1
+                total += rows * (len(f.getPath().toString()) + 32)
+    return total
+
+
 def is_record_line(line_no: Column, line: Column) -> Column:
     """Every line but the header (line 1) and empty lines holds a record."""
     return (line_no > 1) & (strip_line_end(line) != "")
