@@ -121,27 +121,42 @@ def cross_validate(full_train: DataFrame, depths: Sequence[int] = MAX_DEPTHS,
                    seed: int = SAMPLE_SEED, max_bins: int = MAX_BINS,
                    parallelism: int = 3) -> TrainedModel:
     """Sample, then compare tree depths by mean ``folds``-fold accuracy and refit
-    the best (the smaller depth on ties) on the whole sample. The training rows
-    and the sample are cached while the indexer and the trees are fitted."""
+    the best (the smaller depth on ties) on the whole sample.
+
+    The stages before the tree learn nothing from a fold: the indexer is fitted
+    on the whole training table, the encoder only reads the indexer's category
+    counts, and labeller and assembler are fixed. So the sample is labelled and
+    assembled once and cached as (features, label, fold), and the folds refit
+    only the tree; the result is the same as cross-validating the whole
+    pipeline, without recomputing its stages for every fit. The returned model
+    is the whole pipeline with the chosen tree."""
     full_train = full_train.persist(StorageLevel.MEMORY_AND_DISK)
-    sample = with_fold(sample_for_training(full_train, fraction, seed), folds, seed,
-                       columns=names(FLIGHT))
-    sample = drop_outcome_columns(sample).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = None
     try:
-        counts = sample.agg(F.count(F.lit(1)).alias("n")).first()
         n_delayed = full_train.where(F.col("depdelay") >= DELAY_THRESHOLD).count()
         pipeline, dt = model_pipeline(full_train, max(depths), max_bins)
+        sample = drop_outcome_columns(with_fold(sample_for_training(full_train, fraction, seed),
+                                                folds, seed, columns=names(FLIGHT)))
+        features = Pipeline(stages=pipeline.getStages()[:-1]).fit(sample)
+        prepared = (features.transform(sample).select("features", "label", "fold")
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+        n_sampled = prepared.count()
         grid = ParamGridBuilder().addGrid(dt.maxDepth, list(depths)).build()
-        cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
-                            evaluator=accuracy_evaluator(), numFolds=folds, foldCol="fold",
-                            parallelism=parallelism, seed=seed)
-        model = cv.fit(sample)
+        evaluator = accuracy_evaluator()
+        tree_cv = CrossValidator(estimator=dt, estimatorParamMaps=grid, evaluator=evaluator,
+                                 numFolds=folds, foldCol="fold", parallelism=parallelism,
+                                 seed=seed).fit(prepared)
     finally:
-        sample.unpersist()
+        if prepared is not None:
+            prepared.unpersist()
         full_train.unpersist()
-    metrics = [float(m) for m in model.avgMetrics]
+    metrics = [float(m) for m in tree_cv.avgMetrics]
+    best_model = PipelineModel(stages=[*features.stages, tree_cv.bestModel])
+    model = CrossValidatorModel(best_model, avgMetrics=metrics)
+    model._set(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+               numFolds=folds, foldCol="fold", seed=seed)
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -list(depths)[i]))
-    return TrainedModel(model, list(depths), metrics, list(depths)[best], counts["n"], n_delayed)
+    return TrainedModel(model, list(depths), metrics, list(depths)[best], n_sampled, n_delayed)
 
 
 def cv_report(spark: SparkSession, trained: TrainedModel) -> DataFrame:
