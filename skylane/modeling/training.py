@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylane import storage
 from skylane.defaults import (
     DELAY_SPLITS,
     DELAY_THRESHOLD,
@@ -171,19 +172,40 @@ def training_summary(spark: SparkSession, trained: TrainedModel) -> DataFrame:
         "max_depth int, n_sampled bigint, n_delayed bigint, cv_accuracy double")
 
 
-def save_model(model: CrossValidatorModel, path: str) -> str:
-    """Write the model folder, replacing an earlier model there."""
-    model.write().overwrite().save(path)
-    return path
+def save_model(model, path: str) -> str:
+    """Save a model as the current version in model folder ``path``, replacing
+    the earlier model there for every reader: each save is a new version
+    subfolder, and :func:`load_model` loads the latest one. Nothing is
+    deleted. Returns the version folder."""
+    spark = SparkSession.getActiveSession()
+    version = f"{path.rstrip('/')}/{storage.version_name('v-')}"
+    model.write().save(version)
+    if spark is not None and not storage.exists(spark, f"{version}/metadata"):
+        raise RuntimeError(f"model was not written to {version}")
+    return version
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete model version in a model folder, or the folder itself
+    when it holds one model directly; None when it holds none."""
+    if storage.exists(spark, f"{path.rstrip('/')}/metadata"):
+        return path
+    versions = [v.rsplit("/metadata", 1)[0]
+                for v in storage.glob(spark, f"{path.rstrip('/')}/v-*/metadata")]
+    return versions[-1] if versions else None
 
 
 def load_model(path: str):
-    """Load a saved delay model: a cross-validated model, or a plain fitted
-    pipeline, whichever the folder holds."""
+    """Load a saved delay model, a cross-validated model or a plain fitted
+    pipeline, from a model folder (its latest version) or a version folder."""
+    spark = SparkSession.getActiveSession()
+    target = latest_version(spark, path) if spark is not None else path
+    if target is None:
+        raise FileNotFoundError(f"no saved model in {path}")
     try:
-        return CrossValidatorModel.load(path)
+        return CrossValidatorModel.load(target)
     except Exception:
-        return PipelineModel.load(path)
+        return PipelineModel.load(target)
 
 
 def score(model, flights: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skylane.defaults import MAX_DEPTHS
@@ -33,17 +32,10 @@ def model_folder(spark: SparkSession, tables: str) -> str:
     return f"{checkpoint_root(spark)}/skylane-models/delay-{stamp}"
 
 
-def _model_exists(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.text(f"{folder}/metadata").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def train_and_save(spark: SparkSession, tables: str, model_dir: str | None = None
                    ) -> tuple[MT.TrainedModel, str]:
-    """Cross-validate on the training table and save the model (overwriting)."""
+    """Cross-validate on the training table and save the model as the model
+    folder's current version (replacing the earlier one for every reader)."""
     trained = MT.cross_validate(_train(spark, tables), MAX_DEPTHS)
     path = MT.save_model(trained.model, model_dir or model_folder(spark, tables))
     return trained, path
@@ -53,7 +45,7 @@ def saved_model(spark: SparkSession, tables: str) -> str:
     """Folder of the saved delay model of the tables' training flights; the
     training job runs first when no model has been saved for them yet."""
     folder = model_folder(spark, tables)
-    if not _model_exists(spark, folder):
+    if MT.latest_version(spark, folder) is None:
         train_and_save(spark, tables, folder)
     return folder
 

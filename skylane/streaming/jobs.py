@@ -5,8 +5,9 @@ starts, writes through a checkpointed sink and, for tests and one-off runs,
 can be drained: process what is available now, then stop.
 
 Sinks are exactly-once: Spark's file sink commits each micro-batch atomically
-to its metadata log, and ``foreachBatch`` outputs overwrite a folder per
-``batch_id``, so a batch replayed after a failure replaces its own output.
+to its metadata log, and ``foreachBatch`` outputs go to a new attempt folder
+per ``batch_id`` whose latest committed attempt is what readers see, so a batch
+replayed after a failure replaces its own output without anything being deleted.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from skylane import storage
 from skylane.defaults import SCORED_TOPIC, STREAM_TRIGGER
 from skylane.functions.messages import decoded_records, encode_json
 from skylane.modeling.training import load_model, score
@@ -44,31 +46,34 @@ def _batch_sink(process: Callable[[DataFrame, int], None], source: DataFrame, ch
     return with_trigger(writer, trigger, available_now).start()
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """True when a write job has committed ``folder`` (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Committed write attempts below a batch folder (a glob), oldest first."""
+    return [p.rsplit("/", 1)[0] for p in storage.glob(spark, f"{folder}/attempt=*/_SUCCESS")]
 
 
 def write_batch_output(df: DataFrame, root: str, name: str, batch_id: int,
                        published: bool = False) -> None:
-    """Write the output of one micro-batch to folder ``root/name/batch_id=<id>``.
+    """Write the output of one micro-batch below ``root/name/batch_id=<id>``.
 
-    A replayed batch replaces its own earlier output. With ``published`` (a
-    topic other jobs consume) a batch whose output was already committed is
-    left as it is, so consumers never see a message twice: the replay reads the
-    same input files and would write the same messages."""
+    Each write goes to a new ``attempt=`` folder and nothing is deleted; readers
+    take the latest committed attempt of each batch, so a replayed batch
+    replaces its earlier output. With ``published`` (a topic other jobs
+    consume) a batch with a committed attempt is not written again: the replay
+    reads the same input files and would publish the same messages twice."""
     folder = f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
-    if published and _committed(df.sparkSession, folder):
+    if published and _committed_attempts(df.sparkSession, folder):
         return
-    df.write.mode("overwrite").parquet(folder)
+    df.write.mode("errorifexists").parquet(f"{folder}/{storage.version_name('attempt=')}")
 
 
 def read_batch_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All micro-batch outputs of ``name``, with ``batch_id`` as a column first."""
-    df = spark.read.option("basePath", f"{root.rstrip('/')}/{name}").parquet(
-        f"{root.rstrip('/')}/{name}/batch_id=*")
+    """All micro-batch outputs of ``name`` (the latest committed attempt of
+    each batch), with ``batch_id`` as a column first."""
+    base = f"{root.rstrip('/')}/{name}"
+    latest = {}
+    for attempt in _committed_attempts(spark, f"{base}/batch_id=*"):
+        latest[attempt.rsplit("/", 1)[0]] = attempt
+    df = spark.read.option("basePath", base).parquet(*sorted(latest.values())).drop("attempt")
     rest = [c for c in df.columns if c != "batch_id"]
     return df.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"), *rest)
 
@@ -163,7 +168,7 @@ def stream_enrich(spark: SparkSession, topic_path: str, model_path: str, out_roo
     messages with the model (loaded once), publish the scored records to the
     ``scored`` topic folder, send rejects to ``rejects``, and report the
     messages received (``received``) and predictions by origin (``by_origin``).
-    Each output is written per ``batch_id``, so a replayed batch overwrites itself."""
+    Each output is written per ``batch_id``, so a replayed batch replaces itself."""
     model = load_model(model_path)
     vocab = vocabulary(model)
 

@@ -107,3 +107,13 @@ def test_a_separable_set_is_learned_exactly(spark):
     model = MT.fit_model_stages(df, max_depth=3)
     out = model.transform(df)
     assert out.where("label != prediction").count() == 0
+
+
+def test_saving_again_replaces_the_model_for_readers(spark, tables, trained, scratch):
+    folder = os.path.join(scratch, "models")
+    first = MT.save_model(trained.model, folder)
+    refit = MT.fit_model_stages(read_table(spark, tables, "flights_train"), max_depth=2)
+    second = MT.save_model(refit, folder)
+    assert first != second and os.path.isdir(first)
+    loaded = MT.load_model(folder)
+    assert type(loaded).__name__ == "PipelineModel" and loaded.stages[-1].depth <= 2

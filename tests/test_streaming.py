@@ -196,3 +196,15 @@ def test_enrich_restart_neither_repeats_nor_loses(spark, topic, model_path, scra
     assert published.count() == 63
     assert published.select("topic_partition", "topic_offset").distinct().count() == 63
     assert J.read_batch_output(spark, out, "received").agg(F.sum("n")).first()[0] == len(payloads())
+
+
+def test_a_rewritten_batch_replaces_its_output_without_deleting(spark, scratch):
+    root = os.path.join(scratch, "out")
+    J.write_batch_output(spark.createDataFrame([(1,)], "n long"), root, "r", 0)
+    J.write_batch_output(spark.createDataFrame([(1,)], "n long"), root, "r", 1)
+    J.write_batch_output(spark.createDataFrame([(2,), (3,)], "n long"), root, "r", 0)
+    got = sorted(tuple(r) for r in J.read_batch_output(spark, root, "r").collect())
+    assert got == [(0, 2), (0, 3), (1, 1)]
+    assert len(os.listdir(os.path.join(root, "r", "batch_id=0"))) == 2
+    J.write_batch_output(spark.createDataFrame([(9,)], "n long"), root, "r", 1, published=True)
+    assert sorted(tuple(r) for r in J.read_batch_output(spark, root, "r").collect()) == got
