@@ -3,11 +3,14 @@ persistence and evaluation of the delay model."""
 
 from __future__ import annotations
 
+import hashlib
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylane.defaults import MAX_DEPTHS
+from skylane import __version__
+from skylane.defaults import MAX_BINS, MAX_DEPTHS, NUM_FOLDS, ON_TIME_FRACTION, SAMPLE_SEED
 from skylane.modeling import features as MF
 from skylane.modeling import training as MT
 from skylane.operators import metrics as M
@@ -27,9 +30,12 @@ def _test(spark: SparkSession, tables: str) -> DataFrame:
 def model_folder(spark: SparkSession, tables: str) -> str:
     """Where the delay model of a training table is kept: a folder below the
     shared checkpoint folder named after the table's files (paths, sizes and
-    change times), so a changed table never reuses an older model."""
+    change times) and the training recipe (library version and parameters),
+    so a changed table or recipe never reuses an older model."""
     stamp = table_fingerprint(spark, table_path(tables, "flights_train"))
-    return f"{checkpoint_root(spark)}/skylane-models/delay-{stamp}"
+    recipe = hashlib.sha1(repr((__version__, MAX_DEPTHS, NUM_FOLDS, ON_TIME_FRACTION, SAMPLE_SEED,
+                                MAX_BINS)).encode()).hexdigest()[:8]
+    return f"{checkpoint_root(spark)}/skylane-models/delay-{stamp}-{recipe}"
 
 
 def train_and_save(spark: SparkSession, tables: str, model_dir: str | None = None
