@@ -117,3 +117,4 @@ def test_saving_again_replaces_the_model_for_readers(spark, tables, trained, scr
     assert first != second and os.path.isdir(first)
     loaded = MT.load_model(folder)
     assert type(loaded).__name__ == "PipelineModel" and loaded.stages[-1].depth <= 2
+
