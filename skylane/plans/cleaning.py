@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skylane.functions.columns import departure_hour, flight_id, lowercase
 from skylane.operators import cleaning as C

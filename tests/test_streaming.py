@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylane.functions.messages import decoded_records
-from skylane.modeling.training import fit_model_stages, save_model, score
+from skylane.modeling.training import fit_model_stages, save_model
 from skylane.operators.reports import predicted_by
 from skylane.schemas import FLIGHT, SCORED, SCORED_READ
 from skylane.sources.topics import as_messages, publish, publish_file, read_topic
