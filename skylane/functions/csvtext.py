@@ -25,7 +25,7 @@ FIELD_COUNT = len(RAW.fields)
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -39,8 +39,10 @@ def field_at(fields: Column, index: int) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The field without one pair of surrounding double quotes."""
-    return F.regexp_replace(field, r'^"(.*)"$', "$1")
+    """The field without one pair of surrounding double quotes. Plain string
+    functions, not a regular expression: this runs for every field of every line."""
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
 def is_valid_value(field: Column, data_type: T.DataType) -> Column:
