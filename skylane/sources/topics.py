@@ -44,6 +44,22 @@ def subscribe_folders(spark: SparkSession, topics_root: str, topics: str,
     return stream_topic(spark, f"{topics_root.rstrip('/')}/{pattern}", max_files_per_trigger)
 
 
+def kafka_available(spark: SparkSession) -> bool:
+    """True when Spark's Kafka connector is on the session's classpath."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(
+            "org.apache.spark.sql.kafka010.KafkaSourceProvider")
+        return True
+    except Exception:
+        return False
+
+
+def _require_kafka(spark: SparkSession) -> None:
+    if not kafka_available(spark):
+        raise RuntimeError("Spark's Kafka connector (spark-sql-kafka) is not on the classpath; "
+                           "use a topic folder, or add the connector package")
+
+
 def _kafka_rows(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("topic"),
@@ -57,6 +73,7 @@ def _kafka_rows(df: DataFrame) -> DataFrame:
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str) -> DataFrame:
     """Comma-separated Kafka topics as a stream from the earliest offset, in the
     message row shape. Needs the Spark Kafka connector on the classpath."""
+    _require_kafka(spark)
     df = (spark.readStream.format("kafka")
           .option("kafka.bootstrap.servers", bootstrap_servers)
           .option("subscribe", topics)
@@ -67,6 +84,7 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: str) -> Da
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str) -> DataFrame:
     """Comma-separated Kafka topics from the earliest to the latest offset, as a batch."""
+    _require_kafka(spark)
     df = (spark.read.format("kafka")
           .option("kafka.bootstrap.servers", bootstrap_servers)
           .option("subscribe", topics)
@@ -78,6 +96,7 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str) -> Data
 
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish the ``msg`` column as unkeyed Kafka messages."""
+    _require_kafka(messages.sparkSession)
     (messages.select(F.col("msg").alias("value"))
      .write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)

@@ -208,3 +208,24 @@ def test_a_rewritten_batch_replaces_its_output_without_deleting(spark, scratch):
     assert len(os.listdir(os.path.join(root, "r", "batch_id=0"))) == 2
     J.write_batch_output(spark.createDataFrame([(9,)], "n long"), root, "r", 1, published=True)
     assert sorted(tuple(r) for r in J.read_batch_output(spark, root, "r").collect()) == got
+
+
+def test_subscribe_reads_several_topic_folders(spark, scratch):
+    from skylane.sources.topics import subscribe_folders
+    for name, n in [("a.flights", 3), ("b.flights", 4)]:
+        df = spark.createDataFrame([(f"{name}-{i}",) for i in range(n)], "msg string")
+        publish(as_messages(df, name, 2), os.path.join(scratch, "topics", name))
+    stream = subscribe_folders(spark, os.path.join(scratch, "topics"), "a.flights, b.flights")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    drain(stream.writeStream.format("parquet").option("path", out)
+          .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.topic for r in rows) == ["a.flights"] * 3 + ["b.flights"] * 4
+
+
+def test_kafka_transport_says_when_the_connector_is_missing(spark):
+    from skylane.sources.topics import kafka_available, stream_kafka
+    if kafka_available(spark):
+        pytest.skip("the Kafka connector is installed")
+    with pytest.raises(RuntimeError, match="Kafka connector"):
+        stream_kafka(spark, "localhost:9092", "ontime.flights")
