@@ -182,3 +182,30 @@ SELECT column_name, category_value,
        CAST(max(category_index) OVER (PARTITION BY column_name) AS INTEGER) AS width
 FROM i
 """
+
+# Feature vector of every training flight: one-hot blocks (carrier, dest,
+# origin, dofW; the last-numbered value of a block is all zeros), then the five
+# numeric columns.
+ASSEMBLE_FEATURES_SQL = """
+WITH i AS (""" + INDEX_CATEGORIES_SQL + """),
+k AS (SELECT column_name, CAST(max(category_index) AS INTEGER) AS width FROM i GROUP BY column_name),
+t AS (
+  SELECT f._id, f.crsdephour, f.crselapsedtime, f.crsarrtime, f.crsdeptime, f.dist,
+         CAST(ic.category_index AS INTEGER) AS c, CAST(id.category_index AS INTEGER) AS d,
+         CAST(io.category_index AS INTEGER) AS o, CAST(iw.category_index AS INTEGER) AS w
+  FROM flights_train f
+  JOIN i ic ON ic.column_name = 'carrier' AND ic.category_value = f.carrier
+  JOIN i id ON id.column_name = 'dest' AND id.category_value = f.dest
+  JOIN i io ON io.column_name = 'origin' AND io.category_value = f.origin
+  JOIN i iw ON iw.column_name = 'dofW' AND iw.category_value = CAST(f.dofW AS VARCHAR)
+)
+SELECT _id,
+       list_concat(
+         [CASE WHEN x = c THEN 1.0 ELSE 0.0 END FOR x IN range((SELECT width FROM k WHERE column_name = 'carrier'))],
+         [CASE WHEN x = d THEN 1.0 ELSE 0.0 END FOR x IN range((SELECT width FROM k WHERE column_name = 'dest'))],
+         [CASE WHEN x = o THEN 1.0 ELSE 0.0 END FOR x IN range((SELECT width FROM k WHERE column_name = 'origin'))],
+         [CASE WHEN x = w THEN 1.0 ELSE 0.0 END FOR x IN range((SELECT width FROM k WHERE column_name = 'dofW'))],
+         [CAST(crsdephour AS DOUBLE), crselapsedtime, crsarrtime, crsdeptime, dist]
+       ) AS features
+FROM t
+"""

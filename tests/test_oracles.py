@@ -55,6 +55,7 @@ CASES = [
     (PMS.drain_topic, PMS.DRAIN_TOPIC_SQL),
     (PM.index_categories, PM.INDEX_CATEGORIES_SQL),
     (PM.one_hot_encode, PM.ONE_HOT_ENCODE_SQL),
+    (PM.assemble_features, PM.ASSEMBLE_FEATURES_SQL),
 ]
 
 ORDERED = {PR.avg_delay_by_dow, PR.delay_rate_by_origin_hour, PR.long_delays_by_origin, PR.top_long_delay_origins,
