@@ -229,3 +229,14 @@ def test_kafka_transport_says_when_the_connector_is_missing(spark):
         pytest.skip("the Kafka connector is installed")
     with pytest.raises(RuntimeError, match="Kafka connector"):
         stream_kafka(spark, "localhost:9092", "ontime.flights")
+
+
+def test_the_reporter_reads_what_the_scorer_publishes(spark, topic, model_path, scratch):
+    enrich, ckpt1 = os.path.join(scratch, "enrich"), os.path.join(scratch, "ckpt1")
+    drain(J.stream_enrich(spark, topic, model_path, enrich, ckpt1, max_files_per_trigger=1,
+                          available_now=True))
+    reports, ckpt2 = os.path.join(scratch, "reports"), os.path.join(scratch, "ckpt2")
+    drain(J.stream_prediction_reports(spark, os.path.join(enrich, "scored"), reports, ckpt2,
+                                      max_files_per_trigger=1, available_now=True))
+    totals = J.read_report(spark, reports, "predicted_totals").agg(F.sum("n")).first()[0]
+    assert totals == 63
