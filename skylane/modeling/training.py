@@ -4,7 +4,8 @@ The model is one MLlib pipeline: the category indexer (fitted once on the whole
 training table, outside the folds), the one-hot encoder, the delay labeller,
 the feature assembler and a Gini decision tree. Cross-validation over the tree
 depth uses hashed folds, so the split does not depend on partitioning; the
-sampled training rows are cached while the ten fits run.
+training rows, and the sample's assembled feature vectors, are cached while the
+indexer and the ten tree fits run.
 """
 
 from __future__ import annotations
