@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from skylane import storage
 from skylane.schemas import MESSAGE, names
 
 
@@ -120,9 +121,16 @@ def as_messages(values: DataFrame, topic: str, partitions: int = 3, first_offset
     )
 
 
+_OFFSET_MARKERS = "_offsets"
+
+
 def next_offset(spark: SparkSession, topic_path: str) -> int:
-    """One more than the highest offset in a topic folder (0 when it is empty
-    or does not exist yet)."""
+    """First free offset of a topic folder: read from the offset markers its
+    publishers leave (a listing, not a scan), or, for a folder written without
+    them, one more than the highest offset in it; 0 for an empty folder."""
+    markers = storage.glob(spark, f"{topic_path.rstrip('/')}/{_OFFSET_MARKERS}/next-*")
+    if markers:
+        return max(int(m.rsplit("next-", 1)[1]) for m in markers)
     try:
         top = read_topic(spark, topic_path).agg(F.max("topic_offset")).first()[0]
     except AnalysisException:
@@ -130,6 +138,10 @@ def next_offset(spark: SparkSession, topic_path: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def _mark_next_offset(spark: SparkSession, topic_path: str, offset: int) -> None:
+    storage.touch(spark, f"{topic_path.rstrip('/')}/{_OFFSET_MARKERS}/next-{offset:020d}")
+
+
 def publish(messages: DataFrame, topic_path: str) -> None:
     """Append message rows to a topic folder as one new file set."""
     messages.select(names(MESSAGE)).write.mode("append").parquet(topic_path)
@@ -138,8 +150,14 @@ def publish(messages: DataFrame, topic_path: str) -> None:
 def publish_file(spark: SparkSession, path: str | list[str], topic_path: str, topic: str,
                  partitions: int = 3) -> DataFrame:
     """Producer: every line of a text file becomes one unkeyed message,
-    unchanged, appended to the topic folder. Returns the published messages."""
+    unchanged, appended to the topic folder. Returns the published messages.
+
+    One producer per topic folder: the next free offset is kept in a marker
+    file beside the messages, so publishing costs the new lines only."""
     lines = spark.read.text(path).select(F.col("value").alias("msg"))
     first = next_offset(spark, topic_path)
     publish(as_messages(lines, topic, partitions, first), topic_path)
-    return read_topic(spark, topic_path).where(F.col("topic_offset") >= F.lit(first))
+    sent = read_topic(spark, topic_path).where(F.col("topic_offset") >= F.lit(first))
+    top = sent.agg(F.max("topic_offset")).first()[0]
+    _mark_next_offset(spark, topic_path, first if top is None else int(top) + 1)
+    return sent

@@ -31,3 +31,9 @@ def version_name(prefix: str) -> str:
     """A new name that sorts after every earlier one: time first, then a
     random suffix."""
     return f"{prefix}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (and its parent folders)."""
+    p, fs = _fs(spark, path)
+    fs.create(p, False).close()
