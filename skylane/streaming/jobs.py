@@ -2,7 +2,9 @@
 
 Every job loads what it needs (such as the model) once, before its stream
 starts, writes through a checkpointed sink and, for tests and one-off runs,
-can be drained: process what is available now, then stop.
+can be drained: process what is available now, then stop. The input topic is
+a topic folder path, or a streaming DataFrame in the message row shape, so the
+same jobs run over Kafka (``skylane.sources.topics.stream_kafka``).
 
 Sinks are exactly-once: Spark's file sink commits each micro-batch atomically
 to its metadata log, and ``foreachBatch`` outputs go to a new attempt folder
@@ -33,6 +35,15 @@ from skylane.streaming.screen import accepted, rejected, screen, vocabulary
 PUBLISHED = names(SCORED)
 
 
+def _messages(spark: SparkSession, topic: str | DataFrame,
+              max_files_per_trigger: int | None) -> DataFrame:
+    """The message stream of a job: a topic folder path, or any streaming
+    DataFrame already in the message row shape (such as ``stream_kafka``)."""
+    if isinstance(topic, DataFrame):
+        return topic
+    return stream_topic(spark, topic, max_files_per_trigger)
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None,
                available_now: bool = False, fmt: str = "parquet") -> StreamingQuery:
     writer = (df.writeStream.format(fmt).outputMode("append")
@@ -85,7 +96,7 @@ def copy_topic(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
                available_now: bool = False) -> StreamingQuery:
     """Stream every message of a topic, unchanged, into a Parquet folder:
     position and value, nothing decoded or filtered."""
-    stream = stream_topic(spark, topic_path, max_files_per_trigger).select(*MESSAGE_POSITION, "msg")
+    stream = _messages(spark, topic_path, max_files_per_trigger).select(*MESSAGE_POSITION, "msg")
     return _file_sink(stream, out, checkpoint, trigger, available_now)
 
 
@@ -130,7 +141,7 @@ def stream_score(spark: SparkSession, topic_path: str, model_path: str, out: str
     loaded once, before the stream starts; unusable messages are skipped (see
     ``stream_reject_quarantine`` for where they go)."""
     model = load_model(model_path)
-    scored, _ = score_stream(stream_topic(spark, topic_path, max_files_per_trigger), model)
+    scored, _ = score_stream(_messages(spark, topic_path, max_files_per_trigger), model)
     return _file_sink(scored, out, checkpoint, trigger, available_now)
 
 
@@ -140,7 +151,7 @@ def stream_sink(spark: SparkSession, topic_path: str, out_topic_path: str, check
                 available_now: bool = False) -> StreamingQuery:
     """Republish every decodable flight message as one unkeyed JSON message on
     an output topic folder (null fields left out), checkpointed."""
-    stream = stream_topic(spark, topic_path, max_files_per_trigger)
+    stream = _messages(spark, topic_path, max_files_per_trigger)
     records = decoded_records(stream, FLIGHT, keep=["topic_partition", "topic_offset"])
     out = records.select(
         F.lit(topic).alias("topic"), "topic_partition", "topic_offset",
@@ -156,7 +167,7 @@ def stream_reject_quarantine(spark: SparkSession, topic_path: str, model_path: s
     """Route messages the scorer cannot use, with their reason and unchanged
     text, to a reject folder; the stream goes on."""
     vocab = vocabulary(load_model(model_path))
-    rejects = rejected(screen(stream_topic(spark, topic_path, max_files_per_trigger), vocab))
+    rejects = rejected(screen(_messages(spark, topic_path, max_files_per_trigger), vocab))
     return _file_sink(rejects, out, checkpoint, trigger, available_now)
 
 
@@ -192,7 +203,7 @@ def stream_enrich(spark: SparkSession, topic_path: str, model_path: str, out_roo
         finally:
             screened.unpersist()
 
-    return _batch_sink(process, stream_topic(spark, topic_path, max_files_per_trigger),
+    return _batch_sink(process, _messages(spark, topic_path, max_files_per_trigger),
                        checkpoint, trigger, available_now)
 
 
@@ -209,7 +220,7 @@ def stream_batch_counts(spark: SparkSession, topic_path: str, out_root: str, che
             return
         write_batch_output(batch.agg(F.count(F.lit(1)).alias("n")), out_root, "batch_counts", batch_id)
 
-    return _batch_sink(process, stream_topic(spark, topic_path, max_files_per_trigger),
+    return _batch_sink(process, _messages(spark, topic_path, max_files_per_trigger),
                        checkpoint, trigger, available_now)
 
 
@@ -289,7 +300,7 @@ def stream_prediction_reports(spark: SparkSession, scored_topic_path: str, out_r
         finally:
             table.unpersist()
 
-    return _batch_sink(process, stream_topic(spark, scored_topic_path, max_files_per_trigger),
+    return _batch_sink(process, _messages(spark, scored_topic_path, max_files_per_trigger),
                        checkpoint, trigger, available_now)
 
 
