@@ -91,7 +91,7 @@ def read_batch_output(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # --- Copy: the source, and restart recovery -----------------------------------------------
 
-def copy_topic(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+def copy_topic(spark: SparkSession, topic_path: str | DataFrame, out: str, checkpoint: str,
                trigger: str | None = STREAM_TRIGGER, max_files_per_trigger: int | None = None,
                available_now: bool = False) -> StreamingQuery:
     """Stream every message of a topic, unchanged, into a Parquet folder:
@@ -100,7 +100,7 @@ def copy_topic(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
     return _file_sink(stream, out, checkpoint, trigger, available_now)
 
 
-def copy_with_restart(spark: SparkSession, topic_path: str, out: str, checkpoint: str,
+def copy_with_restart(spark: SparkSession, topic_path: str | DataFrame, out: str, checkpoint: str,
                       trigger: str | None = STREAM_TRIGGER, max_files_per_trigger: int = 1,
                       stop_after: int = 1) -> tuple[int, DataFrame]:
     """Copy a topic, stopping the query after ``stop_after`` completed
@@ -134,7 +134,7 @@ def scored_messages(scored: DataFrame, topic: str = SCORED_TOPIC) -> DataFrame:
                        F.localtimestamp().alias("publish_ts"), payload.alias("msg"))
 
 
-def stream_score(spark: SparkSession, topic_path: str, model_path: str, out: str, checkpoint: str,
+def stream_score(spark: SparkSession, topic_path: str | DataFrame, model_path: str, out: str, checkpoint: str,
                  trigger: str | None = STREAM_TRIGGER, max_files_per_trigger: int | None = None,
                  available_now: bool = False) -> StreamingQuery:
     """Score a flight topic into a Parquet folder of predictions. The model is
@@ -145,7 +145,7 @@ def stream_score(spark: SparkSession, topic_path: str, model_path: str, out: str
     return _file_sink(scored, out, checkpoint, trigger, available_now)
 
 
-def stream_sink(spark: SparkSession, topic_path: str, out_topic_path: str, checkpoint: str,
+def stream_sink(spark: SparkSession, topic_path: str | DataFrame, out_topic_path: str, checkpoint: str,
                 topic: str = SCORED_TOPIC, trigger: str | None = STREAM_TRIGGER,
                 max_files_per_trigger: int | None = None,
                 available_now: bool = False) -> StreamingQuery:
@@ -160,7 +160,7 @@ def stream_sink(spark: SparkSession, topic_path: str, out_topic_path: str, check
     return _file_sink(out, out_topic_path, checkpoint, trigger, available_now)
 
 
-def stream_reject_quarantine(spark: SparkSession, topic_path: str, model_path: str, out: str,
+def stream_reject_quarantine(spark: SparkSession, topic_path: str | DataFrame, model_path: str, out: str,
                              checkpoint: str, trigger: str | None = STREAM_TRIGGER,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = False) -> StreamingQuery:
@@ -171,7 +171,7 @@ def stream_reject_quarantine(spark: SparkSession, topic_path: str, model_path: s
     return _file_sink(rejects, out, checkpoint, trigger, available_now)
 
 
-def stream_enrich(spark: SparkSession, topic_path: str, model_path: str, out_root: str,
+def stream_enrich(spark: SparkSession, topic_path: str | DataFrame, model_path: str, out_root: str,
                   checkpoint: str, topic: str = SCORED_TOPIC, trigger: str | None = STREAM_TRIGGER,
                   max_files_per_trigger: int | None = None,
                   available_now: bool = False) -> StreamingQuery:
@@ -209,7 +209,7 @@ def stream_enrich(spark: SparkSession, topic_path: str, model_path: str, out_roo
 
 # --- Per-batch reports -----------------------------------------------------------------------
 
-def stream_batch_counts(spark: SparkSession, topic_path: str, out_root: str, checkpoint: str,
+def stream_batch_counts(spark: SparkSession, topic_path: str | DataFrame, out_root: str, checkpoint: str,
                         trigger: str | None = STREAM_TRIGGER,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = False) -> StreamingQuery:
@@ -283,7 +283,7 @@ def prediction_reports(scored: DataFrame) -> dict[str, DataFrame]:
     return {name: report_from_table(table, name) for name in REPORT_KEYS}
 
 
-def stream_prediction_reports(spark: SparkSession, scored_topic_path: str, out_root: str,
+def stream_prediction_reports(spark: SparkSession, scored_topic_path: str | DataFrame, out_root: str,
                               checkpoint: str, trigger: str | None = STREAM_TRIGGER,
                               max_files_per_trigger: int | None = None,
                               available_now: bool = False) -> StreamingQuery:
