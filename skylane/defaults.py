@@ -29,6 +29,10 @@ MAX_BINS = 7000
 # Micro-batch interval of the streaming jobs.
 STREAM_TRIGGER = "2 seconds"
 
+# Most topic files one micro-batch takes, so a backlog is worked off in
+# bounded batches rather than in one huge first batch.
+MAX_FILES_PER_TRIGGER = 1000
+
 # Topic names of the message flow.
 FLIGHTS_TOPIC = "ontime.flights"
 SCORED_TOPIC = "ontime.scored"

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from skylane import storage
+from skylane.defaults import MAX_FILES_PER_TRIGGER
 from skylane.schemas import MESSAGE, names
 
 
@@ -30,10 +31,10 @@ def read_topic(spark: SparkSession, topic_path: str | list[str]) -> DataFrame:
 def stream_topic(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """A topic folder as a stream from its earliest message, files in the order
-    they were published. ``max_files_per_trigger`` bounds each micro-batch."""
-    reader = spark.readStream.schema(MESSAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    they were published. ``max_files_per_trigger`` bounds each micro-batch
+    (default ``MAX_FILES_PER_TRIGGER``)."""
+    reader = spark.readStream.schema(MESSAGE).option(
+        "maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
     return reader.parquet(topic_path).select(names(MESSAGE))
 
 
