@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from skylane.schemas import RAW
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 FIELD_COUNT = len(RAW.fields)
@@ -25,7 +25,7 @@ FIELD_COUNT = len(RAW.fields)
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.regexp_replace(line, r"\r$", "")
 
 
 def split_fields(line: Column) -> Column:
@@ -39,32 +39,33 @@ def field_at(fields: Column, index: int) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The field without one pair of surrounding double quotes. Plain string
-    functions, not a regular expression: this runs for every field of every line."""
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+    """The field without one pair of surrounding double quotes."""
+    return F.regexp_replace(field, r'^"(.*)"$', "$1")
 
 
-def is_valid_value(field: Column, data_type: T.DataType) -> Column:
-    """True when a non-empty field parses fully as ``data_type``."""
-    if isinstance(data_type, T.IntegerType):
-        return field.rlike(INT_PATTERN) & field.try_cast(T.IntegerType()).isNotNull()
-    if isinstance(data_type, T.DoubleType):
-        return field.rlike(DECIMAL_PATTERN)
-    if isinstance(data_type, T.DateType):
-        return field.rlike(DATE_PATTERN) & F.try_to_date(field, "yyyy-MM-dd").isNotNull()
-    return F.lit(True)
+def _whole(pattern: str) -> str:
+    """``pattern`` anchored to the whole text, as capture group 1."""
+    return "^(" + pattern.removeprefix("^").removesuffix("$") + ")$"
 
 
 def typed_value(field: Column, data_type: T.DataType) -> Column:
-    """The field as ``data_type``, or null when it is empty or does not parse."""
-    present = field.isNotNull() & (field != "")
+    """The field as ``data_type``, or null when it is missing, empty or does not
+    parse fully. Every expression reads ``field`` once: when the optimizer
+    moves a filter on the typed value below the projections, nothing is
+    copied more than once."""
     if isinstance(data_type, T.StringType):
-        return F.when(present, field)
+        return F.nullif(field, F.lit(""))
     if isinstance(data_type, T.DateType):
-        return F.when(present & field.rlike(DATE_PATTERN), F.try_to_date(field, "yyyy-MM-dd"))
+        return F.try_to_date(F.regexp_extract(field, _whole(DATE_PATTERN), 1), "yyyy-MM-dd")
     pattern = INT_PATTERN if isinstance(data_type, T.IntegerType) else DECIMAL_PATTERN
-    return F.when(present & field.rlike(pattern), field.try_cast(data_type))
+    return F.regexp_extract(field, _whole(pattern), 1).try_cast(data_type)
+
+
+def is_valid_value(field: Column, data_type: T.DataType) -> Column:
+    """True when a non-empty field parses fully as ``data_type``."""
+    if isinstance(data_type, T.StringType):
+        return F.lit(True)
+    return typed_value(field, data_type).isNotNull()
 
 
 def raw_fields(line: Column) -> Column:

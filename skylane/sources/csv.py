@@ -92,11 +92,12 @@ def parse_raw_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Type a table of CSV export lines into Raw rows, keeping ``file_name`` and
     ``line_no``. Line 1 of each file and empty lines give no row; every other
     line gives one row, malformed cells null."""
-    # Three projections: split once, unquote each field once, then type. Each
-    # step's columns are used several times by the next, so the optimizer keeps
-    # them apart and the generated code stays small.
+    # Split once, unquote each field once, then type the fields into one record
+    # that ``inline`` unpacks. The optimizer cannot move a later filter on the
+    # typed columns (such as the completeness check) below a generator, so each
+    # line is parsed exactly once, in one generated-code stage.
+    record = F.struct(*raw_columns([F.col(f"_f{i}") for i in range(FIELD_COUNT)]))
     return (lines.where(is_record_line(F.col("line_no"), F.col(line_col)))
             .select("file_name", "line_no", raw_fields(F.col(line_col)).alias("_fields"))
             .select("file_name", "line_no", *field_texts(F.col("_fields")))
-            .select("file_name", "line_no",
-                    *raw_columns([F.col(f"_f{i}") for i in range(FIELD_COUNT)])))
+            .select("file_name", "line_no", F.inline(F.array(record))))

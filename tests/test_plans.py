@@ -48,9 +48,12 @@ def test_top_k_is_taken_per_partition(spark):
     assert "TakeOrderedAndProject" in p
 
 
-def test_csv_parsing_stays_in_generated_code(spark):
+def test_each_csv_line_is_parsed_once(spark):
     df = C.clean_raw(PC.csv_scan(spark, data_dir("sf0.001")))
-    lines = [line.strip() for line in plan(df).splitlines()]
+    p = plan(df)
+    assert p.count("split(") == 1  # the completeness filter does not re-parse the line
+    assert p.index("isnotnull(day_of_month") < p.index("Generate inline")
+    lines = [line.strip() for line in p.splitlines()]
     operators = [line for line in lines if line.lstrip("+- :").startswith(("Project", "Filter", "*("))]
     assert operators and all("*(" in line for line in operators), operators
 
