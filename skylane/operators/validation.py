@@ -45,5 +45,8 @@ def line_reasons(lines: DataFrame) -> DataFrame:
               .when(F.col("header").isNotNull() & (F.col("_text") == F.col("header")), "header")
               .when(bad_count, "field_count")
               .when(bad_value, "bad_value"))
-    return (staged.select("file_name", "line_no", reason.alias("reason"), "line")
+    # The reason is unpacked from a one-record ``inline`` so that the filter on
+    # it stays above the parse instead of copying the parse into the filter.
+    judged = F.struct(reason.alias("reason"), F.col("line").alias("line"))
+    return (staged.select("file_name", "line_no", F.inline(F.array(judged)))
             .where(F.col("reason").isNotNull()))
