@@ -34,26 +34,25 @@ def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
 
     ``keep`` lists input columns carried along (such as the message position);
     ``flag`` names a boolean column that says whether the message decoded.
-    Rows that do not decode have all record fields null."""
+    Rows that do not decode have all record fields null. Each message is
+    parsed once: the fields come out of a one-record ``inline``, which later
+    filters cannot be pushed below."""
     parsed = parse_single_object(F.col(msg), schema)
     staged = df.select(*(keep or []), parsed.alias("_parsed"))
     ok = is_single_object(F.col("_parsed"))
-    record = F.when(ok, F.col("_parsed")[0])
-    cols = [*(keep or [])]
-    if flag:
-        cols.append(ok.alias(flag))
-    cols += [record[f.name].alias(f.name) for f in schema.fields]
-    return staged.select(*cols)
+    fields = [F.when(ok, F.col("_parsed")[0][f.name]).alias(f.name) for f in schema.fields]
+    record = F.struct(*([ok.alias(flag)] if flag else []), *fields)
+    return staged.select(*(keep or []), F.inline(F.array(record)))
 
 
 def decoded_records(df: DataFrame, schema: T.StructType, msg: str = "msg",
                     keep: list[str] | None = None) -> DataFrame:
-    """Only the messages that decode, as typed records."""
+    """Only the messages that decode, as typed records (one parse per message:
+    the decoded array is unpacked by ``inline``, empty for other messages)."""
     parsed = parse_single_object(F.col(msg), schema)
-    return (df.select(*(keep or []), parsed.alias("_parsed"))
-            .where(is_single_object(F.col("_parsed")))
-            .select(*(keep or []), *[F.col("_parsed")[0][f.name].alias(f.name)
-                                     for f in schema.fields]))
+    staged = df.select(*(keep or []), parsed.alias("_parsed"))
+    one = F.when(is_single_object(F.col("_parsed")), F.col("_parsed"))
+    return staged.select(*(keep or []), F.inline(one))
 
 
 def encode_json(df: DataFrame, out: str = "msg") -> DataFrame:

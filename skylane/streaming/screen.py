@@ -61,10 +61,11 @@ def screen(messages: DataFrame, vocab: dict[str, list[str]], msg: str = "msg") -
     parsed = messages.select(*keep, parse_single_object(F.col(msg), FLIGHT).alias("_parsed"))
     decoded = is_single_object(F.col("_parsed"))
     record = F.col("_parsed")[0]
-    return parsed.select(
-        *keep,
-        _reason(F.col(msg), decoded, record, vocab).alias("reason"),
-        *[F.when(decoded, record[f.name]).alias(f.name) for f in FLIGHT.fields])
+    # Reason and fields leave as one record through ``inline``: a filter on the
+    # reason then stays above the parse instead of re-parsing the message.
+    judged = F.struct(_reason(F.col(msg), decoded, record, vocab).alias("reason"),
+                      *[F.when(decoded, record[f.name]).alias(f.name) for f in FLIGHT.fields])
+    return parsed.select(*keep, F.inline(F.array(judged)))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

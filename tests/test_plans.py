@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from skylane.operators import cleaning as C
 from skylane.operators import reports as R
 from skylane.plans import cleaning as PC
+from skylane.plans import evaluation as PE
 from skylane.plans import reports as PR
 from skylane.sources.tables import read_table
 from skylane.streaming.jobs import prediction_report_table
@@ -75,3 +76,15 @@ def test_delay_reports_sort_only_aggregated_rows(spark):
     p = final_plan(df)
     assert p.index("HashAggregate") < p.index("Sort") or "rangepartitioning" in p
     assert df.where(F.col("n") <= 0).count() == 0
+
+
+def test_each_message_is_parsed_once(spark):
+    from skylane.functions.messages import decoded_records
+    from skylane.schemas import FLIGHT
+    from skylane.streaming.screen import accepted, rejected, screen
+
+    messages = read_table(spark, data_dir("sf0.001"), "flight_messages")
+    vocab = {"carrier": ["AA"], "origin": ["ATL"], "dest": ["ORD"], "dofW": ["1"]}
+    for df in [decoded_records(messages, FLIGHT), accepted(screen(messages, vocab)),
+               rejected(screen(messages, vocab)), PE.predicted_by_route(spark, data_dir("sf0.001"))]:
+        assert plan(df).count("from_json(") == 1
