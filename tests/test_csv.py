@@ -98,3 +98,15 @@ def test_lines_from_files_parse_like_spark_csv_reader(spark, scratch):
     ours = parse_raw_lines(read_text_lines(spark, path)).drop("file_name", "line_no")
     theirs = read_raw_csv(spark, path)
     assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, theirs.collect()), key=str)
+
+
+def test_spark_csv_reader_keeps_trailing_comma_rows(spark, scratch):
+    path = os.path.join(scratch, "trailing.csv")
+    with open(path, "w") as fh:
+        fh.write(HEADER + ",\n")
+        fh.write("1,7,2017-01-01,AA,1678,ATL,LGA,1700,0.00,1912,0.00,132.00,762.00,\n")
+        fh.write("1,7,2017-01-01,AA,1679,ATL,LGA,1700,,1912,NA,132.00,762.00,\n")
+    rows = read_raw_csv(spark, path).orderBy("fl_num").collect()
+    assert len(rows) == 2
+    assert (rows[0].crs_dep_time, rows[0].distance) == (1700, 762.0)
+    assert rows[1].dep_delay_new is None and rows[1].arr_delay_new is None
