@@ -187,13 +187,13 @@ def save_model(model, path: str) -> str:
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest complete model version in a model folder, or the folder itself
-    when it holds one model directly; None when it holds none."""
-    if storage.exists(spark, f"{path.rstrip('/')}/metadata"):
-        return path
+    """The newest complete model version in a model folder; the folder itself
+    when it holds one model directly and no versions; None when it holds none."""
     versions = [v.rsplit("/metadata", 1)[0]
                 for v in storage.glob(spark, f"{path.rstrip('/')}/v-*/metadata")]
-    return versions[-1] if versions else None
+    if versions:
+        return versions[-1]
+    return path if storage.exists(spark, f"{path.rstrip('/')}/metadata") else None
 
 
 def load_model(path: str):
