@@ -7,4 +7,4 @@ Every job is a DataFrame plan (or a Structured Streaming query) that Spark
 partitions, shuffles and optimizes itself.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
