@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "skylane", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for: adaptive query
     execution (partition coalescing, skew-join splitting), UTC session time,
-    Arrow transfer for the rare pandas step, and no web UI."""
+    Arrow transfer for the rare pandas step, and no web UI. ``checkpoint_dir``
+    names the shared folder for checkpoints and written tables when the
+    cluster's own configuration does not."""
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (
