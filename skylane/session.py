@@ -16,8 +16,6 @@ def build_session(app_name: str = "skylane", master: str | None = None,
     names the shared folder for checkpoints and written tables when the
     cluster's own configuration does not."""
     builder = SparkSession.builder.appName(app_name)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (
@@ -30,7 +28,11 @@ def build_session(app_name: str = "skylane", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint_dir and not named:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
