@@ -110,3 +110,14 @@ def test_spark_csv_reader_keeps_trailing_comma_rows(spark, scratch):
     assert len(rows) == 2
     assert (rows[0].crs_dep_time, rows[0].distance) == (1700, 762.0)
     assert rows[1].dep_delay_new is None and rows[1].arr_delay_new is None
+
+
+def test_read_text_lines_numbers_compressed_files(spark, scratch):
+    import gzip
+
+    text = [f"row-{i}" for i in range(1, 501)]
+    path = os.path.join(scratch, "export.csv.gz")
+    with gzip.open(path, "wt") as fh:
+        fh.write("\n".join(text) + "\n")
+    got = sorted((r.line_no, r.line) for r in read_text_lines(spark, path).collect())
+    assert got == list(enumerate(text, start=1))
