@@ -240,3 +240,11 @@ def test_the_reporter_reads_what_the_scorer_publishes(spark, topic, model_path,
                                       max_files_per_trigger=1, available_now=True))
     totals = J.read_report(spark, reports, "predicted_totals").agg(F.sum("n")).first()[0]
     assert totals == 63
+
+
+def test_jobs_take_a_message_stream_as_well_as_a_folder(spark, topic, scratch):
+    from skylane.sources.topics import stream_topic
+    out, ckpt = os.path.join(scratch, "copy"), os.path.join(scratch, "ckpt")
+    stream = stream_topic(spark, topic, max_files_per_trigger=1)
+    done, copied = J.copy_with_restart(spark, stream, out, ckpt, trigger="1 second")
+    assert done >= 1 and copied.count() == len(payloads())
