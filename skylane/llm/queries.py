@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skylane.llm import decontamination, line_dedup, packing, quality_rules, simhash
+from skylane.llm import decontamination, line_dedup, packing, quality_rules, simhash, url_filter
 from skylane.llm.tokens import vocabulary
 from skylane.sources.tables import read_table
 
 
+#: Hosts and paths that are decided by hand.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked, by the list or by mined token rules."""
+    return url_filter.judge(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
 def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measurements, failure bits and verdict under the current policy."""
     ledger = quality_rules.rule_ledger(read_table(spark, sf_dir, "documents"))
