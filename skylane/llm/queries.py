@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skylane.llm import decontamination, line_dedup, packing, quality_rules, simhash, url_filter
+from skylane.llm import decontamination, line_dedup, packing, personal_data, quality_rules, simhash, url_filter
 from skylane.llm.tokens import vocabulary
 from skylane.sources.tables import read_table
 
@@ -50,3 +50,13 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of every document in training sequences of 2048 tokens."""
     pieces = packing.pack(read_table(spark, sf_dir, "documents"), vocabulary("word_bpe_49k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where personal data stands in each document: counts and a digest of the exact matches,
+    and all spans, also those that the trained tagger adds."""
+    found = personal_data.find(read_table(spark, sf_dir, "documents"))
+    exact = F.filter("spans", lambda s: s["exact"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(exact, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
