@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skylane.llm import decontamination, line_dedup, packing, personal_data, quality_rules, simhash, url_filter
+from skylane.llm import decontamination, line_dedup, packing, personal_data, quality_rules, simhash, token_files, url_filter
+from skylane.llm.tables import saved
 from skylane.llm.tokens import vocabulary
+from skylane.session import new_work_folder
 from skylane.sources.tables import read_table
 
 
@@ -60,3 +62,12 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter(exact, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as the token files have it that were written from the whole table."""
+    folder = new_work_folder(spark, "tokens")
+    token_files.write(read_table(spark, sf_dir, "documents"), folder, vocabulary("byte_bpe_50k.json"), end_id=0)
+    found = token_files.read(spark, folder).select(
+        "file", "doc_id", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return token_files.with_starts(saved(found, "tokens-read")).select("doc_id", "start", "n_tokens", "ids_crc32")
