@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skylane.llm import decontamination, line_dedup, packing, personal_data, quality_rules, simhash, token_files, url_filter
+from skylane.llm import decontamination, line_dedup, packing, personal_data, quality_rules, repeated_text, simhash, token_files, url_filter
 from skylane.llm.tables import saved
 from skylane.llm.tokens import vocabulary
 from skylane.session import new_work_folder
@@ -71,3 +71,11 @@ def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = token_files.read(spark, folder).select(
         "file", "doc_id", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
     return token_files.with_starts(saved(found, "tokens-read")).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def remove_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that also start elsewhere, and a
+    digest of the rest."""
+    found = repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"), 200)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
