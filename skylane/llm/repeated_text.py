@@ -28,7 +28,7 @@ GRAM = 64
 #: Strings of one text that are looked at together; their places fit the low bits of a key.
 CHUNK, PLACE = 1 << 22, 24
 #: Bytes of fragments that are sorted together.
-SORTED = 1 << 20
+SORTED = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
