@@ -1,12 +1,11 @@
 """JSON messages: decoding one object per message, and encoding rows.
 
 A message is decodable when its text is exactly one JSON object, blanks
-around it allowed. The message is parsed once, wrapped in brackets as a JSON
-array of the record shape: the parse is null for text that is not JSON or has
-anything after the object, has no element for empty text, more than one
-element for several objects, and fails for an array or a scalar. So "exactly
-one element" is the test, and the element carries the typed fields. Fields
-bind by exact name; a value that does not fit its type is null.
+around it allowed. It is parsed once, as the first element of a JSON array
+whose second element is a marker: only one whole object leaves the marker in
+second place, so text behind the object, several objects, empty text, arrays
+and scalars all fail. Names and texts take double quotes, as JSON has it.
+Fields bind by exact name; a value that does not fit its type is null.
 """
 
 from __future__ import annotations
@@ -16,16 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Field of the element that is put behind the message.
+END = "_end"
+
+
 def parse_single_object(msg: Column, schema: T.StructType) -> Column:
-    """Array of the parsed record: one element exactly when ``msg`` is one JSON
-    object; otherwise null, empty or longer."""
-    wrapped = F.concat(F.lit("["), msg, F.lit("]"))
-    return F.from_json(wrapped, T.ArrayType(schema), {"mode": "PERMISSIVE"})
+    """Array of the parsed record and the marker; test it with :func:`is_single_object`."""
+    wrapped = F.concat(F.lit("["), msg, F.lit(f',{{"{END}":true}}]'))
+    marked = T.StructType([*schema.fields, T.StructField(END, T.BooleanType())])
+    return F.from_json(wrapped, T.ArrayType(marked), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def is_single_object(parsed: Column) -> Column:
-    """True when the parse of :func:`parse_single_object` holds exactly one record."""
-    return F.coalesce(F.size(parsed) == 1, F.lit(False))
+    """True when the parse of :func:`parse_single_object` is of exactly one JSON object."""
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[END]
+    return F.coalesce(whole, F.lit(False))
 
 
 def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
@@ -40,7 +44,7 @@ def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
     parsed = parse_single_object(F.col(msg), schema)
     staged = df.select(*(keep or []), parsed.alias("_parsed"))
     ok = is_single_object(F.col("_parsed"))
-    fields = [F.when(ok, F.col("_parsed")[0][f.name]).alias(f.name) for f in schema.fields]
+    fields = [F.when(ok, F.get("_parsed", F.lit(0))[f.name]).alias(f.name) for f in schema.fields]
     record = F.struct(*([ok.alias(flag)] if flag else []), *fields)
     return staged.select(*(keep or []), F.inline(F.array(record)))
 
@@ -51,7 +55,8 @@ def decoded_records(df: DataFrame, schema: T.StructType, msg: str = "msg",
     the decoded array is unpacked by ``inline``, empty for other messages)."""
     parsed = parse_single_object(F.col(msg), schema)
     staged = df.select(*(keep or []), parsed.alias("_parsed"))
-    one = F.when(is_single_object(F.col("_parsed")), F.col("_parsed"))
+    record = F.get("_parsed", F.lit(0))
+    one = F.when(is_single_object(F.col("_parsed")), F.array(F.struct(*[record[f.name].alias(f.name) for f in schema.fields])))
     return staged.select(*(keep or []), F.inline(one))
 
 

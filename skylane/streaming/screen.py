@@ -6,7 +6,7 @@ reason that applies, or none when it can be scored:
 
 ``null``             the message is null
 ``undecodable``      not exactly one JSON object (empty, not JSON, truncated, array)
-``missing_feature``  a model input field is absent or null
+``missing_feature``  a model input field is absent, null or not a number (NaN)
 ``unseen_category``  carrier, origin, dest or day of week the model never saw
 ``negative_delay``   a departure delay below 0 (the delay buckets start at 0)
 ``invalid_delay``    a departure delay that is not a number (NaN)
@@ -41,7 +41,9 @@ def vocabulary(model) -> dict[str, list[str]]:
 
 
 def _reason(msg: Column, decoded: Column, record: Column, vocab: dict[str, list[str]]) -> Column:
-    missing = reduce(lambda a, b: a | b, [record[f].isNull() for f in FEATURE_FIELDS])
+    numbers = {f.name for f in FLIGHT.fields if isinstance(f.dataType, T.DoubleType)}
+    missing = reduce(lambda a, b: a | b, [
+        record[f].isNull() | (F.isnan(record[f]) if f in numbers else F.lit(False)) for f in FEATURE_FIELDS])
     unseen = reduce(lambda a, b: a | b, [
         ~record[c].cast(T.StringType()).isin(values) for c, values in vocab.items()])
     delay = record["depdelay"]
@@ -60,7 +62,7 @@ def screen(messages: DataFrame, vocab: dict[str, list[str]], msg: str = "msg") -
     keep = [c for c in messages.columns if c not in names(FLIGHT)]
     parsed = messages.select(*keep, parse_single_object(F.col(msg), FLIGHT).alias("_parsed"))
     decoded = is_single_object(F.col("_parsed"))
-    record = F.col("_parsed")[0]
+    record = F.get("_parsed", F.lit(0))
     # Reason and fields leave as one record through ``inline``: a filter on the
     # reason then stays above the parse instead of re-parsing the message.
     judged = F.struct(_reason(F.col(msg), decoded, record, vocab).alias("reason"),

@@ -1,7 +1,11 @@
 """Decoding and encoding of JSON messages."""
 
+import json
+
 from skylane.functions.messages import decode_messages, decoded_records, encode_json
 from skylane.schemas import FLIGHT
+from skylane.sources.jsonlines import read_json_lines
+from skylane.streaming.screen import screen
 
 # Made-up message texts, junk included.
 MSGS = [
@@ -16,18 +20,23 @@ MSGS = [
     ('{"_id":"f"} trailing', False),
     ('{"_id":"g"}{"_id":"h"}', False),
     ('"text"', False),
+    ("null", False),
+    ('{"_id":"a"}] junk', False),
+    ('{"_id":"a"}],[1', False),
+    ('{"_id":"a"},{"_end":true}', False),
+    ("{'_id':'q'}", False),
     ('{"_id":"i","dofW":"seven","dist":5}', True),
 ]
 
 
 def test_decode_flags_exactly_one_object(spark):
     df = spark.createDataFrame([(i, m) for i, (m, _) in enumerate(MSGS)], "k int, msg string")
-    rows = {r.k: r for r in decode_messages(df, FLIGHT, keep=["k"]).collect()}
+    rows = sorted(decode_messages(df, FLIGHT, keep=["k"]).collect())
     assert [rows[i].decoded for i in range(len(MSGS))] == [ok for _, ok in MSGS]
     assert rows[0].crsdeptime == 1700.0 and rows[0].dofW == 3
     assert rows[1]._id == "b"
     assert rows[3]._id is None
-    assert (rows[11].dofW, rows[11].dist) == (None, 5.0)  # a value of the wrong type is null
+    assert (rows[-1].dofW, rows[-1].dist) == (None, 5.0)  # a value of the wrong type is null
     assert decoded_records(df, FLIGHT, keep=["k"]).count() == sum(ok for _, ok in MSGS)
 
 
@@ -41,3 +50,18 @@ def test_encode_then_decode_gives_the_rows_back(spark):
     assert all("null" not in t for t in texts)
     back = decode_messages(encoded, FLIGHT, flag=None)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_json_lines_take_one_object_or_an_array_of_them(spark, scratch):
+    lines = ['{"_id":"a"}', '{"_id":"b"} junk', "{'_id':'c'}", '[{"_id":"d"},{"_id":"e"}]', "", "  ", "null", "[]x", ' {"_id":"f"} ']
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(f"{scratch}/lines")
+    found = read_json_lines(spark, f"{scratch}/lines").collect()
+    assert [r["_id"] for r in found] == ["a", None, None, "d", "e", None, None, "f"]
+
+
+def test_a_feature_that_is_not_a_number_is_screened(spark):
+    whole = {"_id": "a", "dofW": 1, "carrier": "AA", "origin": "ATL", "dest": "ORD", "crsdephour": 9, "crsdeptime": 900.0,
+             "crsarrtime": 1000.0, "crselapsedtime": 60.0, "dist": 500.0}
+    texts = [json.dumps(whole), json.dumps(whole | {"dist": "NaN"}), "null", json.dumps(whole) + "]"]
+    found = screen(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, msg string"), {"carrier": ["AA"]})
+    assert [r["reason"] for r in sorted(found.select("k", "reason").collect())] == [None, "missing_feature", "undecodable", "undecodable"]
