@@ -70,8 +70,7 @@ def sample_for_training(flights: DataFrame, fraction: float = ON_TIME_FRACTION,
     """Every delayed flight and each on-time flight with probability ``fraction``,
     with its ``delayed`` class."""
     labelled = with_delay_class(flights.select(names(FLIGHT)), "delayed")
-    return stratified_sample(labelled, "delayed", {0.0: fraction, 1.0: 1.0}, seed,
-                             columns=names(FLIGHT))
+    return stratified_sample(labelled, "delayed", {0.0: fraction, 1.0: 1.0}, seed)
 
 
 def fit_model_stages(full_train: DataFrame, train: DataFrame | None = None,

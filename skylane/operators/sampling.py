@@ -1,9 +1,9 @@
-"""Seeded row sampling and fold assignment by hash.
+"""Seeded row sampling, and fold assignment by hash.
 
-A row's draw is a 53-bit hash of the seed and the whole row, scaled to [0, 1).
-Unlike Spark's per-partition random sampling, the draw does not depend on how
-the input is split into partitions, so the same seed and rows give the same
-sample on any cluster. Exact repeats of a row share their draw.
+A sample draws every row independently, exact repeats of a row included. The
+same seed gives the same sample for the same files and partitions. A fold is
+a hash of the seed and the whole row, so repeats of a row share their fold and
+no row is tested by a tree that has learnt from its copy.
 """
 
 from __future__ import annotations
@@ -24,15 +24,12 @@ def row_draw(df: DataFrame, seed, columns: Sequence[str] | None = None) -> Colum
     return (h.bitwiseAND(F.lit(_MASK)).cast(T.DoubleType()) / F.lit(float(1 << 53)))
 
 
-def stratified_sample(df: DataFrame, by: str, fractions: Mapping[float, float], seed: int,
-                      columns: Sequence[str] | None = None) -> DataFrame:
+def stratified_sample(df: DataFrame, by: str, fractions: Mapping[float, float], seed: int) -> DataFrame:
     """Keep each row of class ``by`` with its class's probability (classes not
     listed are dropped). Rows are decided one by one, in place: no shuffle."""
-    draw = row_draw(df, seed, columns)
-    keep = F.lit(False)
-    for cls, frac in fractions.items():
-        keep = keep | ((F.col(by) == F.lit(cls)) & (draw < F.lit(float(frac))))
-    return df.where(keep)
+    draw = F.rand(seed)
+    share = F.create_map(*[F.lit(x) for cls, frac in fractions.items() for x in (float(cls), float(frac))])
+    return df.where(draw < F.coalesce(share[F.col(by)], F.lit(0.0)))
 
 
 def with_fold(df: DataFrame, folds: int, seed, out: str = "fold",

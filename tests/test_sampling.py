@@ -10,12 +10,14 @@ from skylane.sources.tables import read_table
 from tests.oracle import data_dir
 
 
-def test_sample_does_not_depend_on_partitioning(spark):
+def test_every_row_is_drawn_independently(spark):
     df = spark.range(5000).select(F.col("id").cast("string").alias("k"),
                                   (F.col("id") % 2).cast("double").alias("c"))
-    one = stratified_sample(df.coalesce(1), "c", {0.0: 0.3, 1.0: 1.0}, 36)
-    many = stratified_sample(df.repartition(7), "c", {0.0: 0.3, 1.0: 1.0}, 36)
-    assert sorted(r.k for r in one.collect()) == sorted(r.k for r in many.collect())
+    one = stratified_sample(df, "c", {0.0: 0.3, 1.0: 1.0}, 36)
+    again = stratified_sample(df, "c", {0.0: 0.3, 1.0: 1.0}, 36)
+    assert one.collect() == again.collect()
+    copies = df.select(F.lit("same").alias("k"), F.lit(0.0).alias("c"))
+    assert 1300 < stratified_sample(copies, "c", {0.0: 0.3}, 36).count() < 1700
     other_seed = stratified_sample(df, "c", {0.0: 0.3, 1.0: 1.0}, 37)
     assert {r.k for r in one.collect()} != {r.k for r in other_seed.collect()}
 
