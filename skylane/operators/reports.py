@@ -89,9 +89,10 @@ def delay_status_by_origin(flights: DataFrame) -> DataFrame:
 
 
 def delayed_by(flights: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Delayed flights (class 1.0) per group of ``keys``, ordered by the keys."""
+    """Delayed flights (class 1.0) per group of ``keys``, ordered by the keys.
+    The delay itself is filtered, which reaches the scan of the files."""
     keys = _keys(keys)
-    delayed = with_delay_class(flights).where(F.col("delayed") == 1.0)
+    delayed = filter_delayed(flights).withColumn("delayed", F.lit(1.0))
     return count_by(delayed, [*keys, "delayed"], counted="delayed").select(*keys, "delayed", "n")
 
 
@@ -110,8 +111,8 @@ def delay_rate_by(flights: DataFrame, keys: str | Sequence[str],
 
 
 def filter_delayed(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:
-    """Flights in the delayed class, all columns kept; null delays dropped."""
-    return flights.where(F.col("depdelay") >= F.lit(threshold))
+    """Flights in the delayed class, all columns kept; null and NaN delays dropped."""
+    return flights.where((F.col("depdelay") >= F.lit(threshold)) & ~F.isnan("depdelay"))
 
 
 def predicted_by(scored: DataFrame, keys: str | Sequence[str],

@@ -88,3 +88,8 @@ def test_each_message_is_parsed_once(spark):
     for df in [decoded_records(messages, FLIGHT), accepted(screen(messages, vocab)),
                rejected(screen(messages, vocab)), PE.predicted_by_route(spark, data_dir("sf0.001"))]:
         assert plan(df).count("from_json(") == 1
+
+
+def test_delay_reports_filter_in_the_scan(spark):
+    flights = read_table(spark, data_dir("sf0.01"), "flights_train")
+    assert "GreaterThanOrEqual(depdelay,40.0)" in plan(R.delayed_by(flights, "dest"))
