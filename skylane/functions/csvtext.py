@@ -25,7 +25,7 @@ FIELD_COUNT = len(RAW.fields)
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from skylane.functions.csvtext import (
     FIELD_COUNT,
     field_at,
-    field_texts,
     is_valid_value,
     split_fields,
     strip_line_end,
@@ -33,13 +32,13 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     text = strip_line_end(F.col("line"))
     staged = body.select("file_name", "line_no", "line", "header", text.alias("_text"),
                          split_fields(text).alias("_raw"))
-    staged = staged.select("*", *field_texts(F.col("_raw")))
     raw = F.col("_raw")
     n = F.size(raw)
     bad_count = ~((n == FIELD_COUNT) | ((n == FIELD_COUNT + 1) & (field_at(raw, FIELD_COUNT) == "")))
     bad_value = F.lit(False)
     for i, f in enumerate(RAW.fields):
-        v = F.col(f"_f{i}")
+        # Only text fields may be quoted: other types are judged as they are written.
+        v = field_at(raw, i)
         bad_value = bad_value | ((v != "") & ~is_valid_value(v, f.dataType))
     reason = (F.when(F.col("_text") == "", "blank")
               .when(F.col("header").isNotNull() & (F.col("_text") == F.col("header")), "header")

@@ -69,7 +69,7 @@ def _block_table_bytes(spark: SparkSession, paths: str | list[str]) -> int:
     at most one row per split of each file (path plus three numbers)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    split = max(1, int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b")))
+    split = max(1, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
     total = 0
     for path in [paths] if isinstance(paths, str) else paths:
         p = jvm.org.apache.hadoop.fs.Path(path)

@@ -77,13 +77,16 @@ def write_batch_output(df: DataFrame, root: str, name: str, batch_id: int,
     df.write.mode("errorifexists").parquet(f"{folder}/{storage.version_name('attempt=')}")
 
 
-def read_batch_output(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_batch_output(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """All micro-batch outputs of ``name`` (the latest committed attempt of
-    each batch), with ``batch_id`` as a column first."""
+    each batch), with ``batch_id`` as a column first. Without any batch the
+    result is an empty table of ``schema``."""
     base = f"{root.rstrip('/')}/{name}"
     latest = {}
     for attempt in _committed_attempts(spark, f"{base}/batch_id=*"):
         latest[attempt.rsplit("/", 1)[0]] = attempt
+    if not latest and schema:
+        return spark.createDataFrame([], f"batch_id bigint, {schema}")
     df = spark.read.option("basePath", base).parquet(*sorted(latest.values())).drop("attempt")
     rest = [c for c in df.columns if c != "batch_id"]
     return df.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"), *rest)
@@ -207,6 +210,16 @@ def stream_enrich(spark: SparkSession, topic_path: str | DataFrame, model_path:
                        checkpoint, trigger, available_now)
 
 
+def read_received_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """What :func:`stream_enrich` reports of each micro-batch: messages received,
+    and scored messages by origin and prediction. A batch with none scored has
+    one row without origin and prediction."""
+    received = read_batch_output(spark, out_root, "received", "n bigint").withColumnRenamed("n", "received")
+    by_origin = read_batch_output(spark, out_root, "by_origin", "origin string, pred_dtree double, n bigint")
+    return (received.join(by_origin, "batch_id", "left")
+            .select("batch_id", "received", "origin", "pred_dtree", F.coalesce("n", F.lit(0)).alias("n")))
+
+
 # --- Per-batch reports -----------------------------------------------------------------------
 
 def stream_batch_counts(spark: SparkSession, topic_path: str | DataFrame, out_root: str, checkpoint: str,
@@ -235,6 +248,8 @@ REPORT_KEYS = {
     "predicted_by_dow": ["dofW", "pred_dtree"],
     "predicted_by_carrier": ["carrier", "pred_dtree"],
 }
+REPORT_SCHEMA = ("crsdephour int, origin string, dest string, dofW int, carrier string, pred_dtree double, "
+                 "label double, n bigint, n_pred bigint, n_label bigint, report string")
 _REPORT_COLUMNS = ["crsdephour", "origin", "dest", "dofW", "carrier", "pred_dtree", "label"]
 
 
@@ -306,4 +321,4 @@ def stream_prediction_reports(spark: SparkSession, scored_topic_path: str | Data
 
 def read_report(spark: SparkSession, out_root: str, report: str) -> DataFrame:
     """One per-batch report of :func:`stream_prediction_reports`, all batches."""
-    return report_from_table(read_batch_output(spark, out_root, "reports"), report)
+    return report_from_table(read_batch_output(spark, out_root, "reports", REPORT_SCHEMA), report)

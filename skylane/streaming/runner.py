@@ -38,14 +38,11 @@ def completed_batches(query: StreamingQuery) -> int:
     return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 
-def stop_after_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 120.0,
-                       poll_s: float = 0.05) -> int:
+def stop_after_batches(query: StreamingQuery, batches: int = 1, poll_s: float = 0.05) -> int:
     """Stop ``query`` as soon as it has completed ``batches`` micro-batches with
-    input. Returns the number completed when it stopped."""
-    deadline = time.monotonic() + timeout_s
-    while completed_batches(query) < batches:
-        if not query.isActive or time.monotonic() > deadline:
-            break
+    input, however long they take, or when it has ended by itself. Returns the
+    number completed when it stopped."""
+    while completed_batches(query) < batches and query.isActive:
         time.sleep(poll_s)
     query.stop()
     return completed_batches(query)
