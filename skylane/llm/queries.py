@@ -60,8 +60,8 @@ def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = personal_data.find(read_table(spark, sf_dir, "documents"))
     exact = F.filter("spans", lambda s: s["exact"])
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(exact, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    number = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(written(exact).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
 def write_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
