@@ -15,7 +15,7 @@ import numpy as np
 #: Ids in files and in results are little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 #: Words that a worker remembers before it starts anew, and the longest of them.
-MEMORY, LONGEST = 1_000_000, 100
+MEMORY, LONGEST = 1_500_000, 100
 #: Where more than one blank meets, how it is cut depends on what follows.
 UNEVEN = re.compile(r"\s\s|\s\Z|\0")
 
