@@ -77,14 +77,18 @@ def write_batch_output(df: DataFrame, root: str, name: str, batch_id: int,
     df.write.mode("errorifexists").parquet(f"{folder}/{storage.version_name('attempt=')}")
 
 
+def latest_attempts(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """Folder of the latest committed attempt of each micro-batch of ``name``."""
+    attempts = _committed_attempts(spark, f"{root.rstrip('/')}/{name}/batch_id=*")
+    return {int(path.rsplit("/", 2)[1].removeprefix("batch_id=")): path for path in attempts}
+
+
 def read_batch_output(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """All micro-batch outputs of ``name`` (the latest committed attempt of
     each batch), with ``batch_id`` as a column first. Without any batch the
     result is an empty table of ``schema``."""
     base = f"{root.rstrip('/')}/{name}"
-    latest = {}
-    for attempt in _committed_attempts(spark, f"{base}/batch_id=*"):
-        latest[attempt.rsplit("/", 1)[0]] = attempt
+    latest = latest_attempts(spark, root, name)
     if not latest and schema:
         return spark.createDataFrame([], f"batch_id bigint, {schema}")
     df = spark.read.option("basePath", base).parquet(*sorted(latest.values())).drop("attempt")

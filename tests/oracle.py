@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["ontime_raw", "ontime_csv", "flights_train", "flights_test",
-          "flight_messages", "scored_messages"]
+          "flight_messages", "scored_messages", "flights_history", "scored_history"]
 
 
 def data_dir(sf: str) -> str:
