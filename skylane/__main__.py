@@ -1,10 +1,17 @@
 """Command line: run one job over a folder of tables.
 
     python -m skylane JOB TABLES [--out FOLDER] [--show N]
+    python -m skylane key_files EXPORTS --out FOLDER
+    python -m skylane train_files FLIGHTS --out MODEL
+    python -m skylane STREAM TOPIC --out FOLDER --checkpoint FOLDER [--model MODEL] [--kafka SERVERS] [--once]
 
 JOB is a job name such as ``key_flights`` or ``evaluate_delay_model`` (``list``
 prints them all). The result is written as Parquet to ``--out`` (a new
-folder), or its first rows are printed.
+folder), or its first rows are printed. ``key_files`` and ``train_files`` start
+from CSV exports and from JSON-lines flights. A STREAM job (``stream_enrich``,
+``stream_prediction_reports``, ``stream_flight_store``) runs until it is
+stopped, or with ``--once`` until all that is there now is processed; TOPIC is a
+topic folder, or with ``--kafka`` the names of topics.
 """
 
 from __future__ import annotations
@@ -12,8 +19,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from skylane.plans import cleaning, evaluation, messages, model, reports
+from skylane.plans import cleaning, evaluation, files, history, messages, model, reports
 from skylane.session import build_session
+from skylane.sources.topics import stream_kafka
+from skylane.streaming import jobs, store
 
 JOBS = {
     "csv_scan": cleaning.csv_scan,
@@ -51,7 +60,28 @@ JOBS = {
     "evaluate_delay_model": model.evaluate_delay_model,
     "score_batch": model.score_batch,
     "feature_importances": model.feature_importances,
+    "chronic_late_services": history.chronic_late_services,
+    "match_predictions_to_outcomes": history.match_predictions_to_outcomes,
+    "model_drift_by_week": history.model_drift_by_week,
+    "missed_connections_by_hub": history.missed_connections_by_hub,
 }
+FILE_JOBS = {"key_files": files.key_files, "train_files": files.train_files}
+STREAM_JOBS = {
+    "stream_enrich": jobs.stream_enrich,
+    "stream_prediction_reports": jobs.stream_prediction_reports,
+    "stream_flight_store": store.stream_flight_store,
+}
+
+
+def run_stream(spark, args) -> None:
+    """Starts a streaming job and waits for its end."""
+    topic = stream_kafka(spark, args.kafka, args.tables) if args.kafka else args.tables
+    more = {}
+    places = [args.out, args.checkpoint]
+    if args.job == "stream_enrich":
+        places.insert(0, args.model)
+        more["kafka_servers"] = args.kafka
+    STREAM_JOBS[args.job](spark, topic, *places, available_now=args.once, **more).awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -61,13 +91,27 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--model", help="model folder of stream_enrich")
+    parser.add_argument("--checkpoint", help="checkpoint folder of a stream")
+    parser.add_argument("--kafka", help="Kafka servers to read from, and to publish scored flights to")
+    parser.add_argument("--once", action="store_true", help="end a stream when all input is processed")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted([*JOBS, *FILE_JOBS, *STREAM_JOBS])))
         return 0
-    if args.job not in JOBS or not args.tables:
-        parser.error(f"unknown job or no tables folder: {args.job}")
+    if args.job not in {*JOBS, *FILE_JOBS, *STREAM_JOBS} or not args.tables:
+        parser.error(f"unknown job or no input: {args.job}")
+    if args.job not in JOBS and not args.out:
+        parser.error(f"{args.job} needs --out")
+    if args.job in STREAM_JOBS and not args.checkpoint or args.job == "stream_enrich" and not args.model:
+        parser.error(f"{args.job} needs --checkpoint, and stream_enrich --model")
     spark = build_session(f"skylane-{args.job}")
+    if args.job in STREAM_JOBS:
+        run_stream(spark, args)
+        return 0
+    if args.job in FILE_JOBS:
+        FILE_JOBS[args.job](spark, args.tables, args.out).show(args.show, truncate=False)
+        return 0
     result = JOBS[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -198,14 +198,12 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 def load_model(path: str):
     """Load a saved delay model, a cross-validated model or a plain fitted
     pipeline, from a model folder (its latest version) or a version folder."""
-    spark = SparkSession.getActiveSession()
-    target = latest_version(spark, path) if spark is not None else path
+    spark = SparkSession.builder.getOrCreate()
+    target = latest_version(spark, path)
     if target is None:
         raise FileNotFoundError(f"no saved model in {path}")
-    try:
-        return CrossValidatorModel.load(target)
-    except Exception:
-        return PipelineModel.load(target)
+    kind = CrossValidatorModel if storage.exists(spark, f"{target}/bestModel") else PipelineModel
+    return kind.load(target)
 
 
 def score(model, flights: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def avg_delay_by_dow(flights: DataFrame) -> DataFrame:
 def long_delays_by_origin(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:
     """Departures strictly more than ``threshold`` minutes late per origin,
     most first, ties by origin. Unlike the delay class, exactly 40 is not counted."""
-    return (flights.where(F.col("depdelay") > F.lit(threshold))
+    return (flights.where((F.col("depdelay") > F.lit(threshold)) & ~F.isnan("depdelay"))
             .groupBy("origin").agg(F.count("depdelay").alias("n"))
             .orderBy(F.col("n").desc(), F.col("origin").asc_nulls_first()))
 
@@ -104,7 +104,7 @@ def delay_rate_by(flights: DataFrame, keys: str | Sequence[str],
     keys = _keys(keys)
     d = F.col("depdelay")
     return (flights.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(d >= F.lit(threshold)).alias("n_delayed"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if((d >= F.lit(threshold)) & ~F.isnan(d)).alias("n_delayed"))
             .withColumn("delay_rate", F.try_divide(F.col("n_delayed").cast("double"),
                                                    F.col("n").cast("double")))
             .orderBy(*[F.col(k).asc_nulls_first() for k in keys]))

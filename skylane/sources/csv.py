@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylane import storage
 from skylane.functions.csvtext import FIELD_COUNT, field_texts, raw_columns, raw_fields, strip_line_end
 from skylane.operators.joins import BROADCAST_LIMIT_BYTES
 from skylane.schemas import RAW, RAW_CSV_HEADER
@@ -19,6 +20,9 @@ from skylane.schemas import RAW, RAW_CSV_HEADER
 RAW_CSV_SCHEMA = T.StructType(
     [T.StructField(h, f.dataType) for h, f in zip(RAW_CSV_HEADER, RAW.fields)])
 
+#: More than a row of the per-block table takes, with a long path.
+BLOCK_ROW_BYTES = 512
+
 
 def read_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Headed CSV export files with the declared schema and no inference.
@@ -65,22 +69,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def _block_table_bytes(spark: SparkSession, paths: str | list[str]) -> int:
-    """Upper bound of the per-block table's size, from the file listing alone:
-    at most one row per split of each file (path plus three numbers)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Upper bound of the per-block table's size, from the files' total size and number: at most
+    one row per split of each file (its path plus three numbers)."""
     split = max(1, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    total = 0
-    for path in [paths] if isinstance(paths, str) else paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        for status in fs.globStatus(p) or []:
-            files = fs.listFiles(status.getPath(), True)
-            while files.hasNext():
-                f = files.next()
-                rows = -(-f.getLen() // split) + 1
-                total += rows * (len(f.getPath().toString()) + 32)
-    return total
+    sizes = [storage.size(spark, found) for path in ([paths] if isinstance(paths, str) else paths)
+             for found in storage.glob(spark, path)]
+    return sum(length // split + 2 * files for length, files in sizes) * BLOCK_ROW_BYTES
 
 
 def is_record_line(line_no: Column, line: Column) -> Column:

@@ -6,6 +6,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylane import storage
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -18,15 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_fingerprint(spark: SparkSession, path: str) -> str:
-    """Short hash of the files under ``path`` (name, size, change time), read
-    through the cluster's file system, so it works for any storage Spark reads."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    parts = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    """Short hash of what tells one state of a table from another: its path, the size and number
+    of its files, and when it last changed."""
+    stamp = (path, *storage.size(spark, path), storage.changed(spark, path))
+    return hashlib.sha1(repr(stamp).encode()).hexdigest()[:16]

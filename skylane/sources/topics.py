@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.errors import AnalysisException
 
 from skylane import storage
@@ -106,6 +107,13 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
      .save())
 
 
+def stream_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> DataStreamWriter:
+    """A writer that publishes the ``msg`` column of a stream as unkeyed Kafka messages."""
+    _require_kafka(messages.sparkSession)
+    return (messages.select(F.col("msg").alias("value")).writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic))
+
+
 def as_messages(values: DataFrame, topic: str, partitions: int = 3, first_offset: int = 0,
                 msg: str = "msg") -> DataFrame:
     """Message rows for a table of values. Each value goes to a partition by the

@@ -15,6 +15,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of all files below a path, added up by the file system."""
+    p, fs = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount()
+
+
+def changed(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed."""
+    p, fs = _fs(spark, path)
+    return fs.getFileStatus(p).getModificationTime()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))

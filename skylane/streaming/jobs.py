@@ -27,7 +27,7 @@ from skylane.functions.messages import decoded_records
 from skylane.modeling.training import load_model, score
 from skylane.operators.reports import count_by
 from skylane.schemas import FLIGHT, MESSAGE_POSITION, SCORED, SCORED_READ, names
-from skylane.sources.topics import stream_topic
+from skylane.sources.topics import stream_to_kafka, stream_topic, write_kafka
 from skylane.streaming.runner import drain, stop_after_batches, with_trigger
 from skylane.streaming.screen import accepted, rejected, screen, vocabulary
 
@@ -155,15 +155,20 @@ def stream_score(spark: SparkSession, topic_path: str | DataFrame, model_path: s
 def stream_sink(spark: SparkSession, topic_path: str | DataFrame, out_topic_path: str, checkpoint: str,
                 topic: str = SCORED_TOPIC, trigger: str | None = STREAM_TRIGGER,
                 max_files_per_trigger: int | None = None,
-                available_now: bool = False) -> StreamingQuery:
+                available_now: bool = False, kafka_servers: str | None = None) -> StreamingQuery:
     """Republish every decodable flight message as one unkeyed JSON message on
-    an output topic folder (null fields left out), checkpointed."""
+    an output topic folder (null fields left out), checkpointed. With
+    ``kafka_servers`` they go to the Kafka topic ``topic`` instead of the folder;
+    Kafka may get the messages of a repeated micro-batch twice."""
     stream = _messages(spark, topic_path, max_files_per_trigger)
     records = decoded_records(stream, FLIGHT, keep=["topic_partition", "topic_offset"])
     out = records.select(
         F.lit(topic).alias("topic"), "topic_partition", "topic_offset",
         F.localtimestamp().alias("publish_ts"),
         F.to_json(F.struct(*[F.col(c) for c in names(FLIGHT)])).alias("msg"))
+    if kafka_servers:
+        writer = stream_to_kafka(out, kafka_servers, topic).option("checkpointLocation", checkpoint)
+        return with_trigger(writer, trigger, available_now).start()
     return _file_sink(out, out_topic_path, checkpoint, trigger, available_now)
 
 
@@ -181,12 +186,14 @@ def stream_reject_quarantine(spark: SparkSession, topic_path: str | DataFrame, m
 def stream_enrich(spark: SparkSession, topic_path: str | DataFrame, model_path: str, out_root: str,
                   checkpoint: str, topic: str = SCORED_TOPIC, trigger: str | None = STREAM_TRIGGER,
                   max_files_per_trigger: int | None = None,
-                  available_now: bool = False) -> StreamingQuery:
+                  available_now: bool = False, kafka_servers: str | None = None) -> StreamingQuery:
     """The streaming scorer: per micro-batch, screen and score the flight
     messages with the model (loaded once), publish the scored records to the
     ``scored`` topic folder, send rejects to ``rejects``, and report the
     messages received (``received``) and predictions by origin (``by_origin``).
-    Each output is written per ``batch_id``, so a replayed batch replaces itself."""
+    Each output is written per ``batch_id``, so a replayed batch replaces itself.
+    With ``kafka_servers`` the scored records also go to the Kafka topic
+    ``topic``, which may get those of a replayed batch twice."""
     model = load_model(model_path)
     vocab = vocabulary(model)
 
@@ -200,6 +207,8 @@ def stream_enrich(spark: SparkSession, topic_path: str | DataFrame, model_path:
             scored = scored.persist()
             write_batch_output(scored_messages(scored, topic), out_root, "scored", batch_id,
                                published=True)
+            if kafka_servers:
+                write_kafka(scored_messages(scored, topic), kafka_servers, topic)
             write_batch_output(rejected(screened), out_root, "rejects", batch_id)
             write_batch_output(spark.createDataFrame([(received,)], "n bigint"),
                                out_root, "received", batch_id)

@@ -3,7 +3,16 @@
 import os
 
 from skylane.__main__ import JOBS, main
-from tests.oracle import data_dir
+from skylane.modeling.training import fit_model_stages, save_model
+from skylane.plans.cleaning import KEY_FLIGHTS_SQL
+from skylane.schemas import KEYED, RAW_CSV_HEADER, names
+from skylane.sources.jsonlines import read_json_lines
+from skylane.sources.tables import read_table
+from skylane.sources.topics import publish
+from skylane.streaming import jobs
+from skylane.streaming.jobs import read_batch_output
+from skylane.streaming.runner import drain
+from tests.oracle import assert_same, data_dir
 
 
 def test_list_names_the_jobs(capsys):
@@ -16,3 +25,32 @@ def test_a_job_writes_its_result(spark, scratch):
     assert main(["long_delays_by_origin", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["origin", "n"]
     assert set(JOBS) >= {"train_delay_model", "evaluate_delay_model", "clean_flights"}
+
+
+def test_exports_become_keyed_flights_and_flights_a_model_that_scores_a_stream(spark, scratch):
+    at = lambda name: os.path.join(scratch, name)
+    tables = data_dir("sf0.001")
+    read_table(spark, tables, "ontime_raw").toDF(*RAW_CSV_HEADER).write.option("header", True).csv(at("exports"))
+    assert main(["key_files", at("exports"), "--out", at("keyed"), "--show", "1"]) == 0
+    keyed = read_json_lines(spark, at("keyed"))
+    assert_same(keyed.select(names(KEYED)), tables, KEY_FLIGHTS_SQL)
+    assert main(["train_files", at("keyed"), "--out", at("model")]) == 0
+    publish(read_table(spark, tables, "flight_messages"), at("topic"))
+    assert main(["stream_enrich", at("topic"), "--model", at("model"), "--out", at("scored"),
+                 "--checkpoint", at("checkpoint"), "--once"]) == 0
+    received = read_batch_output(spark, at("scored"), "received").agg({"n": "sum"}).first()[0]
+    assert received == read_table(spark, tables, "flight_messages").count()
+    assert read_batch_output(spark, at("scored"), "scored").count() > 0
+
+
+def test_scored_flights_are_published_to_kafka_too(spark, scratch, monkeypatch):
+    # No broker here: what would be sent is counted instead.
+    sent = []
+    monkeypatch.setattr(jobs, "write_kafka", lambda messages, servers, topic: sent.append((messages.count(), servers, topic)))
+    flights = read_table(spark, data_dir("sf0.001"), "flights_train")
+    model = save_model(fit_model_stages(flights, max_depth=2), os.path.join(scratch, "model"))
+    publish(read_table(spark, data_dir("sf0.001"), "flight_messages"), os.path.join(scratch, "topic"))
+    drain(jobs.stream_enrich(spark, os.path.join(scratch, "topic"), model, os.path.join(scratch, "out"),
+                             os.path.join(scratch, "checkpoint"), available_now=True, kafka_servers="broker:9092"))
+    assert [x[1:] for x in sent] == [("broker:9092", "ontime.scored")]
+    assert sent[0][0] == read_batch_output(spark, os.path.join(scratch, "out"), "scored").count()
