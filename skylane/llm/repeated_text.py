@@ -7,6 +7,7 @@ All strings of ``length`` bytes are compared by suffix arrays, spread over the c
    and travel as one fragment. Fragments whose anchor is found once end here.
 2. Equal fragments are counted as one. If an anchor has several different fragments, their suffixes
    are sorted by the difference cover method, and neighbours with ``length`` equal bytes are repeats.
+   Fragments of an anchor that are too many for one task are compared string by string instead.
 3. The repeated parts go back to their documents, where their union is cut out.
 
 Only hashes and places move for texts that repeat nothing.
@@ -29,6 +30,8 @@ GRAM = 64
 CHUNK, PLACE = 1 << 22, 24
 #: Bytes of fragments that are sorted together.
 SORTED = 1 << 18
+#: Bytes of different fragments that an anchor may have to be sorted in one task.
+CROWD = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,6 +121,28 @@ def _mapped(df: DataFrame, schema: str, rows) -> DataFrame:
     return df.mapInArrow(run, schema.replace(" spans", " array<struct<a: long, b: long>>"))
 
 
+def repeated_strings(cuts: DataFrame, length: int) -> DataFrame:
+    """anchor, fragment and ``found``, the spans covered by strings that also start elsewhere in
+    the fragments of the anchor. Strings are counted by their hashes, so no task needs them all."""
+    def hashes(batches):
+        for batch in batches:
+            for anchor, fragment, text in zip(*(c.to_pylist() for c in batch.columns)):
+                for k in range(len(text) - length + 1):
+                    digest = xxhash.xxh3_64_intdigest(text[k:k + length])
+                    yield anchor, fragment, k, digest - (1 << 64) * (digest >> 63)
+
+    strings = saved(_mapped(cuts, "anchor long, fragment long, start long, string long", hashes), "strings")
+    place = F.struct("fragment", "start")
+    twice = saved(strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                  .where("first <> last").select("anchor", "string"), "twice")
+    starts = strings.join(twice, ["anchor", "string"], "left_semi").groupBy("anchor", "fragment").agg(
+        F.sort_array(F.collect_set("start")).alias("s"))
+    # Starts that follow each other are one span.
+    return starts.select("anchor", "fragment", F.expr(f"""
+        zip_with(array_except(s, transform(s, x -> x + 1)), array_except(s, transform(s, x -> x - 1)),
+                 (a, b) -> struct(a AS a, b + {length}L AS b))""").alias("found"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """doc_id, ``n_bytes`` of the text in UTF-8, ``n_spans`` removed and ``kept``, the bytes left.
 
@@ -138,16 +163,19 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     places = saved(_mapped(texts, "doc_id long, hash long, start long, n long, anchor long, fragment long", find), "fragments")
     shared = places.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("copies"), (F.min("fragment") != F.max("fragment")).alias("mixed")).where("copies > 1")
-    places = saved(places.join(shared.select("anchor", "mixed"), "anchor"), "shared")
+    # Written first: Spark splits a common anchor in a join, but not where it was just counted.
+    places = saved(places.join(saved(shared.select("anchor", "mixed"), "anchors"), "anchor"), "shared")
     different = places.groupBy("anchor", "fragment").agg(
         F.count(F.lit(1)).alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct("doc_id", "hash", "start", "n")).alias("at"))
     different = saved(different.where("mixed OR copies > 1"), "different")
 
     # The bytes of one copy of each fragment that must be compared, cut from its document.
-    wanted = different.where("mixed").groupBy(F.col("at.doc_id").alias("id"), F.col("at.hash").alias("h")).agg(
-        F.collect_list(F.struct("anchor", "fragment", "at.start", "at.n")).alias("wanted"))
     same = lambda other: texts["doc_id"].eqNullSafe(other["id"]) & (texts["hash"] == other["h"])
-    sources = texts.join(wanted, same(wanted)).select("text", "wanted")
+
+    def cuts(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy(F.col("at.doc_id").alias("id"), F.col("at.hash").alias("h")).agg(
+            F.collect_list(F.struct("anchor", "fragment", "at.start", "at.n")).alias("wanted"))
+        return _mapped(texts.join(wanted, same(wanted)).select("text", "wanted"), "anchor long, fragment long, bytes binary", slices)
 
     def slices(batches):
         for batch in batches:
@@ -175,8 +203,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         if held:
             yield from done()
 
-    cuts = _mapped(sources, "anchor long, fragment long, bytes binary", slices)
-    compared = _mapped(cuts.repartition("anchor").sortWithinPartitions("anchor", "fragment"), "anchor long, fragment long, found spans", compare)
+    mixed = different.where("mixed")
+    crowded = saved(mixed.groupBy("anchor").agg(F.sum(F.col("at.n") + length - 1).alias("size")).where(F.col("size") > CROWD), "crowded")
+    few = cuts(mixed.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor", "fragment")
+    compared = _mapped(few, "anchor long, fragment long, found spans", compare)
+    if not crowded.isEmpty():
+        compared = compared.union(repeated_strings(cuts(mixed.join(crowded, "anchor", "left_semi")), length))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), (F.col("at.n") + length - 1).alias("b")))
     found = different.where("copies > 1").select("anchor", "fragment", whole.alias("found")).union(
         compared.join(different.where("copies > 1"), ["anchor", "fragment"], "left_anti"))

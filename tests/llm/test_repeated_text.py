@@ -44,8 +44,9 @@ def test_what_is_left_matches_a_count_of_all_strings(spark, monkeypatch):
     texts = some_texts(random.Random(2))
     rows = make(texts) + odd_rows()
     expected = sorted(zip((str(r[0]) for r in rows), brute([(r[1] or "").encode() for r in rows], 200)))
-    for chunk in 1 << 22, 150:
+    for chunk, crowd in (1 << 22, 1 << 22), (150, 1 << 22), (1 << 22, 0), (1 << 22, 2000):
         monkeypatch.setattr(rep, "CHUNK", chunk)
+        monkeypatch.setattr(rep, "CROWD", crowd)
         got = rep.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
         assert sorted((str(r["doc_id"]), (r["n_bytes"], r["n_spans"], bytes(r["kept"]))) for r in got) == expected
 
