@@ -2,11 +2,13 @@
 
 A run is repeated when at least ``min_lines`` consecutive lines, or fewer that have at least
 ``min_words`` words together, are equal to lines of an earlier place (a smaller doc_id, or
-further up in the same document). So a long paragraph on one line counts. Searching every
-run of lines is not needed: of the hashes of short line groups, the smallest in each
-window is a fingerprint, and two places that share ``min_lines`` lines share a fingerprint
-for certain (winnowing). Fingerprints found once are dropped at once; around the others the
-match is extended up and down, line by line, as far as the lines agree with an earlier place.
+further up in the same document). So a long paragraph on one line counts.
+
+Every such run is hashed whole and grouped with its equals; a longer repeated run is the union
+of those in it. Of the hashes of short line groups, the smallest in a run is its fingerprint
+(winnowing), which equal runs share for certain. Runs whose fingerprint is found once are
+dropped before the grouping. Matches are not extended from a fingerprint's first place: a run
+may agree with a later place for longer than with the first.
 
 All groups are reduced to their first place before anything is joined, so a passage that
 half the corpus shares costs no more than one that two documents share.

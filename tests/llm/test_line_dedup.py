@@ -46,6 +46,12 @@ def test_a_long_paragraph_between_other_neighbours_goes(spark):
     assert [r["text"] for r in got] == [texts[0], "three\nfour", "", texts[3]]
 
 
+def test_a_run_that_only_a_later_place_shares_whole_goes(spark):
+    texts = ["a\nb\nx", "y\na\nb\nc", "a\nb\nc"]
+    got = sorted(delete_repeated_runs(spark.createDataFrame(make(texts), SCHEMA)).select("doc_id", "text").collect())
+    assert [r["text"] for r in got] == [*texts[:2], ""]
+
+
 def test_odd_rows_stay(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     got = delete_repeated_runs(docs)
