@@ -13,13 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from skylane.llm.tables import saved
 from skylane.llm.tagger import STEP, WIDTH, Tagger, numbers
 
 KINDS = ("email", "ip", "card", "phone")
-#: Labelled windows to learn from, at most.
-LEARNT = 4000
+#: Different windows to learn from, at most: those without a span, then those with each kind.
+LEARNT = (2000, 500, 500, 500, 500)
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
@@ -100,18 +102,32 @@ def labelled(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def learn(docs: DataFrame) -> Tagger | None:
-    """A tagger trained on LEARNT windows, those with the smallest hashes of all labelled
-    windows; nothing if the texts have no span to learn from."""
+    """A tagger trained on the windows with the smallest hashes, LEARNT of each sort, so that
+    rare spans are learnt from too; nothing if no text has a span."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least: list[set] = [set() for _ in LEARNT]
+        bounds = [b"\xff" * 9] * len(LEARNT)
         for batch in batches:
-            rows = [(c.astype(np.uint8).tobytes(), t.astype(np.uint8).tobytes())
-                    for text in batch.column(0) if text.is_valid for c, t in labelled(text.as_py())]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows)], ["chars", "tags"])
-
-    windows = docs.select("text").mapInArrow(run, "chars binary, tags binary")
-    rows = windows.orderBy(F.xxhash64("chars"), "chars").limit(LEARNT).collect()
-    chars, tags = (np.array([np.frombuffer(r[k], np.uint8) for r in rows], np.int64) for k in (0, 1))
+            for c, t in (x for text in batch.column(0) if text.is_valid for x in labelled(text.as_py())):
+                chars, tags = c.astype(np.uint8).tobytes(), t.astype(np.uint8).tobytes()
+                order = xxhash.xxh64_digest(chars)
+                for k in {(tag + 1) // 2 for tag in set(tags)} - {0} or {0}:
+                    if order <= bounds[k]:
+                        least[k].add((order, chars, tags))
+                        if len(least[k]) >= 2 * LEARNT[k]:
+                            kept = sorted(least[k])[:LEARNT[k]]
+                            least[k], bounds[k] = set(kept), kept[-1][0]
+        rows = [(k, *row) for k, found in enumerate(least) for row in sorted(found)[:LEARNT[k]]]
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["sort", "order", "chars", "tags"])
+
+    windows = saved(docs.select("text").mapInArrow(run, "sort int, order binary, chars binary, tags binary"), "windows")
+    rows = []
+    for k, n in enumerate(LEARNT):
+        rows += windows.where(F.col("sort") == k).drop("sort").distinct().orderBy("order", "chars", "tags").limit(n).collect()
+    rows = sorted(set(map(tuple, rows)))  # a window with two kinds counts once
+    chars, tags = (np.array([np.frombuffer(r[k], np.uint8) for r in rows], np.int64) for k in (1, 2))
     if not tags.any():
         return None
     tagger = Tagger(2 * len(KINDS) + 1)

@@ -71,6 +71,16 @@ def test_gradients_match_differences():
         tagger.w[name][at] = old
 
 
+def test_rare_spans_are_learnt_from(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii, "LEARNT", (20, 5, 5, 5, 5))
+    monkeypatch.setattr(Tagger, "train", lambda self, chars, tags: seen.append(tags))
+    texts = [f"{k} " * 40 for k in range(1000, 1400)] + ["write to someone@example.com", "call +1 (555) 555-0100"]
+    assert pii.learn(spark.createDataFrame(make(texts), SCHEMA))
+    assert {1, 7} <= set(seen[0].ravel().tolist()) and (seen[0] == 0).all(1).sum() == 20
+    assert pii.learn(spark.createDataFrame(make(texts[:9]), SCHEMA)) is None
+
+
 def test_every_row_is_answered(spark):
     rows = make(["write to someone@example.com or +1 (555) 555-0100", "nothing here"]) + odd_rows()
     found = pii.find(spark.createDataFrame(rows, SCHEMA)).collect()
