@@ -36,6 +36,10 @@ SHAPES = {
     "card": re.compile(r"(?:[0-9][^0-9]{0,2}){12,18}[0-9]"),
     "phone": re.compile(r"\W{0,2}(?:[0-9][^0-9]{0,3}){8,14}[0-9]"),
 }
+#: How far a window's outer parts reach in, where its neighbour's tags count.
+EDGE = (WIDTH - STEP) // 2
+#: Stands for the tag of characters in the middle of no window.
+UNREAD = 255
 SPANS = "array<struct<kind: string, start: long, end: long, exact: boolean>>"
 
 
@@ -87,18 +91,16 @@ def window(text: str, start: int) -> np.ndarray:
 
 def labelled(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows with their tags: 0 outside, 2k + 1 where a span of kind k begins, 2k + 2 inside.
-    Windows that cut a span are left out."""
+    A span that a window cuts is tagged as far as it is seen."""
     spans = exact_spans(text)
     for start in window_starts(text):
         tags = np.zeros(WIDTH, np.int64)
         for kind, a, b in spans:
             if a < start + WIDTH and b > start:
-                if a < start or b > start + WIDTH:
-                    break
-                tags[a - start:b - start] = 2 * KINDS.index(kind) + 2
-                tags[a - start] -= 1
-        else:
-            yield window(text, start), tags
+                tags[max(a - start, 0):b - start] = 2 * KINDS.index(kind) + 2
+                if a >= start:
+                    tags[a - start] -= 1
+        yield window(text, start), tags
 
 
 def learn(docs: DataFrame) -> Tagger | None:
@@ -142,35 +144,44 @@ def plausible(text: str, kind: str, a: int, b: int) -> bool:
     return kind != "card" or luhn(re.sub("[^0-9]", "", text[a:b]))
 
 
-def added_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
-    """The tagger's spans in each text. Of what overlapping windows say, spans that a window's
-    edge may have cut give way to whole ones, then shorter ones to longer ones."""
+def joined_tags(texts: list[str], tagger: Tagger) -> dict[int, np.ndarray]:
+    """One sequence of tags for each text with windows, by its place in the list. Where
+    two windows overlap, the one whose middle is nearer says the tag."""
     places = [(k, start) for k, text in enumerate(texts) for start in window_starts(text)]
-    said: list[list[tuple[bool, int, int, str]]] = [[] for _ in texts]
+    outer = {k: np.zeros(len(texts[k]), np.uint8) for k in dict(places)}
+    inner = {k: np.full(len(texts[k]), UNREAD, np.uint8) for k in outer}
     for at in range(0, len(places), 1024):
         part = places[at:at + 1024]
         for (k, start), tags in zip(part, tagger.decode(np.array([window(texts[k], s) for k, s in part]))):
-            if not tags.any():
+            for whole, a, b in (outer[k], 0, WIDTH), (inner[k], EDGE, WIDTH - EDGE):
+                there = whole[start + a:start + b]
+                there[:] = tags[a:a + len(there)]
+    return {k: np.where(inner[k] == UNREAD, outer[k], inner[k]) for k in outer}
+
+
+def added_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
+    """The tagger's spans in each text, of any length. Tags further than EDGE from an
+    at sign may come from windows that don't show it, so there an address goes on to the end of
+    its word."""
+    out: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+    for k, tags in joined_tags(texts, tagger).items():
+        text, last = texts[k], 0
+        for a in np.flatnonzero(tags).tolist():
+            if a < last:
                 continue
-            size, a = min(WIDTH, len(texts[k]) - start), 0
-            while a < size:
-                b = a + 1
-                if tags[a]:
-                    inside = (tags[a] + 1) // 2 * 2
-                    while b < size and tags[b] == inside:
-                        b += 1
-                    cut = a == 0 and start > 0 or b == WIDTH and start + b < len(texts[k])
-                    said[k].append((cut, a - b, start + a, KINDS[inside // 2 - 1]))
-                a = b
-    out = []
-    for text, spans in zip(texts, said):
-        kept: list[tuple[int, int, str]] = []
-        taken = np.zeros(len(text) if spans else 0, bool)
-        for _, size, a, kind in sorted(set(spans)):
-            if not taken[a:a - size].any() and plausible(text, kind, a, a - size):
-                taken[a:a - size] = True
-                kept.append((kind, a, a - size))
-        out.append(kept)
+            inside, b = (int(tags[a]) + 1) // 2 * 2, a + 1
+            while b < len(text) and tags[b] == inside:
+                b += 1
+            kind = KINDS[inside // 2 - 1]
+            if kind == "email" and (at := text.find("@", a, b)) >= 0:
+                while a > last and at - a >= EDGE and text[a - 1] in LOCAL:
+                    a -= 1
+                while b < len(text) and b - at > EDGE and text[b] in LOCAL:
+                    b += 1
+                b = at + len(text[at:b].rstrip("."))  # a full stop behind it
+            last = b
+            if plausible(text, kind, a, b):
+                out[k].append((kind, a, b))
     return out
 
 

@@ -50,6 +50,25 @@ def test_tagger_finds_spans_in_texts_it_has_not_seen():
     assert len(exact & found) >= 0.9 * len(exact) and len(found - exact) <= 0.1 * len(exact)
 
 
+class AddressTagger:
+    """Tags what it sees of addresses with blanks around the at sign."""
+
+    def decode(self, chars):
+        tags = np.zeros(chars.shape, np.int64)
+        for k, row in enumerate(chars):
+            for m in re.finditer(r"(\w* )?@( \w*(\.\w*)*)?", "".join(map(chr, row))):
+                tags[k, m.start():m.end()] = 2
+                tags[k, m.start()] -= m.start() > 0
+        return tags
+
+
+def test_length_and_place_of_added_spans_do_not_matter():
+    for size in 5, 25, 40, 90, 200:
+        for before in range(0, 70, 3):
+            text = "- " * before + "n" * size + " @ " + "d" * size + ".com - 7 -"
+            assert pii.added_spans([text], AddressTagger()) == [[("email", 2 * before, 2 * before + 2 * size + 7)]], (size, before)
+
+
 def test_gradients_match_differences():
     tagger, chance = Tagger(3), np.random.default_rng(3)
     tagger.w = {k: v.astype(np.float64) for k, v in tagger.w.items()}
