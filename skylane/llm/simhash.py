@@ -125,12 +125,16 @@ def near_copies(docs: DataFrame, n_words: int = 4, max_bits: int = 4) -> DataFra
 
 
 def keep_one(docs: DataFrame, n_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id, with its
-    own columns. Of rows that share this doc_id one stays; rows without doc_id all stay."""
-    found = near_copies(docs, n_words, max_bits)
-    first = found.where("component_id = doc_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    kept = rows.where("row.doc_id IS NOT NULL").join(first, F.col("row.doc_id") == F.col("id"), "left_semi")
-    rank = F.row_number().over(Window.partitionBy("row.doc_id").orderBy(F.xxhash64("row.text")))
-    one = kept.select("row", rank.alias("rank")).where("rank = 1").select("row")
-    return one.union(rows.where("row.doc_id IS NULL")).select("row.*")
+    """One document of each group of near copies with its own columns: the one with the smallest
+    doc_id, then the smallest hash of its text. Rows without doc_id come last in this order."""
+    text_hash = F.xxhash64("text")
+    # Texts are grouped by their hashes, which every row has, other than a doc_id of its own.
+    groups = near_copies(docs.select(text_hash.alias("doc_id"), "text"), n_words, max_bits).select(
+        F.col("doc_id").alias("text_hash"), "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), text_hash.alias("hash"))
+    each = docs.groupBy(text_hash.alias("text_hash")).agg(F.min(place).alias("first"))
+    first = each.join(groups, "text_hash").groupBy("component_id").agg(F.min("first").alias("first")).select("first.*")
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), text_hash.alias("text_hash"))
+    kept = rows.join(first, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left_semi")
+    rank = F.row_number().over(Window.partitionBy("row.doc_id", "text_hash").orderBy("text_hash"))
+    return kept.select("row", rank.alias("rank")).where("rank = 1").select("row.*")

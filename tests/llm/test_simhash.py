@@ -75,3 +75,10 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["0", "2", "900", "903", "904", "None"]
     assert simhash.keep_one(docs.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_doc_ids_lose_no_group(spark):
+    texts = [(1, "one text of some words"), (1, "another text that differs"), (2, "Another text that differs"),
+             (None, "a third text without id"), (None, "a third text without id"), (None, "one text of some words")]
+    kept = simhash.keep_one(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, (texts[0], texts[1], texts[3])))
