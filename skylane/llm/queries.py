@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skylane.llm import decontamination, line_dedup, packing, personal_data, quality_rules, repeated_text, simhash, token_files, url_filter
+from skylane.llm import decontamination, license_scan, line_dedup, packing, personal_data, quality_rules, repeated_text, simhash, token_files, url_filter
 from skylane.llm.tables import saved
 from skylane.llm.tokens import vocabulary
 from skylane.session import new_work_folder
@@ -79,3 +79,17 @@ def remove_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = repeated_text.remove_repeats(read_table(spark, sf_dir, "documents"), 200)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes: places and labels of the exact phrases,
+    all labels, and as ``score`` the largest share of a license notice or phrase found in it."""
+    found = license_scan.scan(read_table(spark, sf_dir, "documents"))
+    exact = F.filter("spans", lambda s: s["exact"])
+    starts = F.transform(exact, lambda s: s["start"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(exact).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
