@@ -9,7 +9,7 @@ JOB is a job name such as ``key_flights`` or ``evaluate_delay_model`` (``list``
 prints them all). The result is written as Parquet to ``--out`` (a new
 folder), or its first rows are printed. ``key_files`` and ``train_files`` start
 from CSV exports and from JSON-lines flights. A STREAM job (``stream_enrich``,
-``stream_prediction_reports``, ``stream_flight_store``) runs until it is
+``stream_prediction_reports``, ``stream_flight_store``, ``stream_departure_board``) runs until it is
 stopped, or with ``--once`` until all that is there now is processed; TOPIC is a
 topic folder, or with ``--kafka`` the names of topics.
 """
@@ -19,10 +19,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from skylane.plans import cleaning, evaluation, files, history, messages, model, reports
+from skylane.plans import cleaning, delays, evaluation, files, history, messages, model, reports
 from skylane.session import build_session
 from skylane.sources.topics import stream_kafka
-from skylane.streaming import jobs, store
+from skylane.streaming import board, jobs, store
 
 JOBS = {
     "csv_scan": cleaning.csv_scan,
@@ -64,12 +64,18 @@ JOBS = {
     "match_predictions_to_outcomes": history.match_predictions_to_outcomes,
     "model_drift_by_week": history.model_drift_by_week,
     "missed_connections_by_hub": history.missed_connections_by_hub,
+    "delay_episodes": delays.delay_episodes,
+    "rebook_cancelled_flights": delays.rebook_cancelled_flights,
+    "route_delay_percentiles": delays.route_delay_percentiles,
+    "carrier_delay_vs_expected": delays.carrier_delay_vs_expected,
+    "flight_history_features": delays.flight_history_features,
 }
 FILE_JOBS = {"key_files": files.key_files, "train_files": files.train_files}
 STREAM_JOBS = {
     "stream_enrich": jobs.stream_enrich,
     "stream_prediction_reports": jobs.stream_prediction_reports,
     "stream_flight_store": store.stream_flight_store,
+    "stream_departure_board": board.stream_departure_board,
 }
 
 

@@ -4,7 +4,8 @@ A message is decodable when its text is exactly one JSON object, blanks
 around it allowed. It is parsed once, as the first element of a JSON array
 whose second element is a marker: only one whole object leaves the marker in
 second place, so text behind the object, several objects, empty text, arrays
-and scalars all fail. Names and texts take double quotes, as JSON has it.
+and scalars all fail. The marker is a string as long as the message, so no
+message has room for one of its own. Names and texts take double quotes.
 Fields bind by exact name; a value that does not fit its type is null.
 """
 
@@ -19,17 +20,30 @@ from pyspark.sql import types as T
 END = "_end"
 
 
+def _parse(text: Column, schema: T.StructType, of_array: bool) -> Column:
+    mark = F.repeat(F.lit("~"), F.length(text))
+    element = T.StructType([*schema.fields, T.StructField(END, T.StringType())])
+    opening, closing = (",[", "]]") if of_array else (",", "]")
+    wrapped = F.concat(F.lit("["), text, F.lit(f'{opening}{{"{END}":"'), mark, F.lit(f'"}}{closing}'))
+    parsed = F.from_json(wrapped, T.ArrayType(T.ArrayType(element) if of_array else element),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    marked = lambda x: (F.get(x, F.lit(0)) if of_array else x)[END] == mark
+    return F.transform(parsed, lambda x, i: F.when((i == 0) | marked(x), x))
+
+
 def parse_single_object(msg: Column, schema: T.StructType) -> Column:
-    """Array of the parsed record and the marker; test it with :func:`is_single_object`."""
-    wrapped = F.concat(F.lit("["), msg, F.lit(f',{{"{END}":true}}]'))
-    marked = T.StructType([*schema.fields, T.StructField(END, T.BooleanType())])
-    return F.from_json(wrapped, T.ArrayType(marked), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    """Array of the parsed record and the marker; test it with :func:`is_single`."""
+    return _parse(msg, schema, of_array=False)
+
+
+def parse_single_array(text: Column, schema: T.StructType) -> Column:
+    """Array of the parsed array of records and the marker; test it with :func:`is_single`."""
+    return _parse(text, schema, of_array=True)
 
 
-def is_single_object(parsed: Column) -> Column:
-    """True when the parse of :func:`parse_single_object` is of exactly one JSON object."""
-    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[END]
-    return F.coalesce(whole, F.lit(False))
+def is_single(parsed: Column) -> Column:
+    """True when the text was exactly one JSON value of the asked kind."""
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1)).isNotNull(), F.lit(False))
 
 
 def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
@@ -43,7 +57,7 @@ def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
     filters cannot be pushed below."""
     parsed = parse_single_object(F.col(msg), schema)
     staged = df.select(*(keep or []), parsed.alias("_parsed"))
-    ok = is_single_object(F.col("_parsed"))
+    ok = is_single(F.col("_parsed"))
     fields = [F.when(ok, F.get("_parsed", F.lit(0))[f.name]).alias(f.name) for f in schema.fields]
     record = F.struct(*([ok.alias(flag)] if flag else []), *fields)
     return staged.select(*(keep or []), F.inline(F.array(record)))
@@ -56,7 +70,7 @@ def decoded_records(df: DataFrame, schema: T.StructType, msg: str = "msg",
     parsed = parse_single_object(F.col(msg), schema)
     staged = df.select(*(keep or []), parsed.alias("_parsed"))
     record = F.get("_parsed", F.lit(0))
-    one = F.when(is_single_object(F.col("_parsed")), F.array(F.struct(*[record[f.name].alias(f.name) for f in schema.fields])))
+    one = F.when(is_single(F.col("_parsed")), F.array(F.struct(*[record[f.name].alias(f.name) for f in schema.fields])))
     return staged.select(*(keep or []), F.inline(one))
 
 

@@ -11,6 +11,7 @@ from skylane.functions.csvtext import (
     is_valid_value,
     split_fields,
     strip_line_end,
+    unquote,
 )
 from skylane.operators.joins import join_small
 from skylane.schemas import RAW
@@ -20,7 +21,8 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     """One row per line that is not a well-formed flight record, with the first
     reason that applies: ``blank``, ``header`` (a repeat of its file's line 1),
     ``field_count`` (not 13 fields, or 14 with an empty last one) or
-    ``bad_value`` (a non-empty field that does not parse as its type).
+    ``bad_value`` (a non-empty field that does not parse as its type). Any field
+    may stand in double quotes and is judged without them.
     Line 1 of each file is the header and is never reported. Output columns:
     file_name, line_no, reason, line (unchanged)."""
     headers = (lines.where(F.col("line_no") == 1)
@@ -37,8 +39,7 @@ def line_reasons(lines: DataFrame) -> DataFrame:
     bad_count = ~((n == FIELD_COUNT) | ((n == FIELD_COUNT + 1) & (field_at(raw, FIELD_COUNT) == "")))
     bad_value = F.lit(False)
     for i, f in enumerate(RAW.fields):
-        # Only text fields may be quoted: other types are judged as they are written.
-        v = field_at(raw, i)
+        v = unquote(field_at(raw, i))
         bad_value = bad_value | ((v != "") & ~is_valid_value(v, f.dataType))
     reason = (F.when(F.col("_text") == "", "blank")
               .when(F.col("header").isNotNull() & (F.col("_text") == F.col("header")), "header")

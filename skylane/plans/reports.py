@@ -78,12 +78,16 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
     return R.preview_rows(_train(spark, tables), 20, ["_id"])
 
 
+EVENING_FLIGHTS = """
+SELECT carrier, count(*) AS evening_flights, max(depdelay) AS longest_delay
+FROM flights WHERE crsdephour >= 17 GROUP BY carrier
+"""
+
+
 def sql_over_view(spark: SparkSession, tables: str, cache: bool = False) -> DataFrame:
-    """Training flights named ``flights`` and queried in SQL: mean delay by day
-    of week, highest first."""
-    return run_sql_over_view(_train(spark, tables), "flights",
-               "SELECT dofW, avg(depdelay) AS avgdelay FROM flights GROUP BY dofW "
-               "ORDER BY avgdelay DESC, dofW", cache=cache)
+    """Training flights named ``flights`` and queried in SQL: how many flights each
+    carrier has from 17 h on, and the longest delay among them."""
+    return run_sql_over_view(_train(spark, tables), "flights", EVENING_FLIGHTS, cache=cache)
 
 
 # --- The same results in DuckDB SQL -------------------------------------------------
@@ -147,7 +151,7 @@ FILTER_DELAYED_SQL = "SELECT * FROM flights_train WHERE depdelay >= 40"
 
 BUCKETIZE_DELAY_SQL = f"SELECT _id, depdelay, {_DELAYED} AS delayed FROM flights_train"
 
-SQL_OVER_VIEW_SQL = AVG_DELAY_BY_DOW_SQL
+SQL_OVER_VIEW_SQL = EVENING_FLIGHTS.replace("flights WHERE", "flights_train WHERE")
 
 SORT_REPORT_SQL = """
 SELECT origin, dest, 1.0 AS delayed, count(*) AS n FROM flights_train WHERE depdelay >= 40

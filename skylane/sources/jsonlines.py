@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylane.functions.messages import is_single_object, parse_single_object
+from skylane.functions.messages import is_single, parse_single_array, parse_single_object
 from skylane.schemas import FLIGHT
 
 
@@ -18,13 +18,11 @@ def read_json_lines(spark: SparkSession, paths: str | list[str],
     A line holding a JSON array gives one row per element, a blank line none,
     and any other line that is not exactly one JSON object a row of nulls."""
     line = F.col("value")
-    items = T.StructType([T.StructField("items", T.ArrayType(schema))])
-    array = F.when(F.ltrim(line).startswith("["), F.concat(F.lit('{"items":'), line, F.lit("}")))
+    array = F.when(F.ltrim(line).startswith("["), line)
     parsed = (spark.read.text(paths).where(F.trim(line, F.lit(" \t\r")) != "")
-              .select(parse_single_object(line, schema).alias("_one"), parse_single_object(array, items).alias("_many")))
-    record = F.get("_one", F.lit(0))
-    one = F.when(is_single_object(F.col("_one")), F.struct(*[record[f.name].alias(f.name) for f in schema.fields]))
-    many = F.when(is_single_object(F.col("_many")), F.get("_many", F.lit(0))["items"])
+              .select(parse_single_object(line, schema).alias("_one"), parse_single_array(array, schema).alias("_many")))
+    one = F.when(is_single(F.col("_one")), F.get("_one", F.lit(0)))
+    many = F.when(is_single(F.col("_many")), F.get("_many", F.lit(0)))
     return (parsed.select(F.explode(F.coalesce(many, F.array(one))).alias("_row"))
             .select(*[F.col("_row")[f.name].alias(f.name) for f in schema.fields]))
 

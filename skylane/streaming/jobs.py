@@ -7,27 +7,26 @@ a topic folder path, or a streaming DataFrame in the message row shape, so the
 same jobs run over Kafka (``skylane.sources.topics.stream_kafka``).
 
 Sinks are exactly-once: Spark's file sink commits each micro-batch atomically
-to its metadata log, and ``foreachBatch`` outputs go to a new attempt folder
-per ``batch_id`` whose latest committed attempt is what readers see, so a batch
-replayed after a failure replaces its own output without anything being deleted.
+to its metadata log, and ``foreachBatch`` outputs replace those of the same batch
+(:mod:`skylane.streaming.outputs`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skylane import storage
 from skylane.defaults import SCORED_TOPIC, STREAM_TRIGGER
 from skylane.functions.messages import decoded_records
 from skylane.modeling.training import load_model, score
 from skylane.operators.reports import count_by
 from skylane.schemas import FLIGHT, MESSAGE_POSITION, SCORED, SCORED_READ, names
 from skylane.sources.topics import stream_to_kafka, stream_topic, write_kafka
+from skylane.streaming.outputs import merge_outputs, read_batch_output, write_batch_output
 from skylane.streaming.runner import drain, stop_after_batches, with_trigger
 from skylane.streaming.screen import accepted, rejected, screen, vocabulary
 
@@ -52,50 +51,17 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None,
 
 
 def _batch_sink(process: Callable[[DataFrame, int], None], source: DataFrame, checkpoint: str,
-                trigger: str | None, available_now: bool = False) -> StreamingQuery:
-    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+                trigger: str | None, available_now: bool, out_root: str, outputs: list[str]) -> StreamingQuery:
+    """Runs ``process`` on each micro-batch, and merges the ``outputs`` it writes below ``out_root``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        process(batch, batch_id)
+        for name in outputs:
+            merge_outputs(batch.sparkSession, out_root, name, batch_id)
+
+    writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger, available_now).start()
 
 
-def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
-    """Committed write attempts below a batch folder (a glob), oldest first."""
-    return [p.rsplit("/", 1)[0] for p in storage.glob(spark, f"{folder}/attempt=*/_SUCCESS")]
-
-
-def write_batch_output(df: DataFrame, root: str, name: str, batch_id: int,
-                       published: bool = False) -> None:
-    """Write the output of one micro-batch below ``root/name/batch_id=<id>``.
-
-    Each write goes to a new ``attempt=`` folder and nothing is deleted; readers
-    take the latest committed attempt of each batch, so a replayed batch
-    replaces its earlier output. With ``published`` (a topic other jobs
-    consume) a batch with a committed attempt is not written again: the replay
-    reads the same input files and would publish the same messages twice."""
-    folder = f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
-    if published and _committed_attempts(df.sparkSession, folder):
-        return
-    df.write.mode("errorifexists").parquet(f"{folder}/{storage.version_name('attempt=')}")
-
-
-def latest_attempts(spark: SparkSession, root: str, name: str) -> dict[int, str]:
-    """Folder of the latest committed attempt of each micro-batch of ``name``."""
-    attempts = _committed_attempts(spark, f"{root.rstrip('/')}/{name}/batch_id=*")
-    return {int(path.rsplit("/", 2)[1].removeprefix("batch_id=")): path for path in attempts}
-
-
-def read_batch_output(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    """All micro-batch outputs of ``name`` (the latest committed attempt of
-    each batch), with ``batch_id`` as a column first. Without any batch the
-    result is an empty table of ``schema``."""
-    base = f"{root.rstrip('/')}/{name}"
-    latest = latest_attempts(spark, root, name)
-    if not latest and schema:
-        return spark.createDataFrame([], f"batch_id bigint, {schema}")
-    df = spark.read.option("basePath", base).parquet(*sorted(latest.values())).drop("attempt")
-    rest = [c for c in df.columns if c != "batch_id"]
-    return df.select(F.col("batch_id").cast(T.LongType()).alias("batch_id"), *rest)
-
-
 # --- Copy: the source, and restart recovery -----------------------------------------------
 
 def copy_topic(spark: SparkSession, topic_path: str | DataFrame, out: str, checkpoint: str,
@@ -220,7 +186,7 @@ def stream_enrich(spark: SparkSession, topic_path: str | DataFrame, model_path:
             screened.unpersist()
 
     return _batch_sink(process, _messages(spark, topic_path, max_files_per_trigger),
-                       checkpoint, trigger, available_now)
+                       checkpoint, trigger, available_now, out_root, ["scored", "rejects", "received", "by_origin"])
 
 
 def read_received_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -247,7 +213,7 @@ def stream_batch_counts(spark: SparkSession, topic_path: str | DataFrame, out_ro
         write_batch_output(batch.agg(F.count(F.lit(1)).alias("n")), out_root, "batch_counts", batch_id)
 
     return _batch_sink(process, _messages(spark, topic_path, max_files_per_trigger),
-                       checkpoint, trigger, available_now)
+                       checkpoint, trigger, available_now, out_root, ["batch_counts"])
 
 
 # Group keys of the eight per-batch prediction reports.
@@ -266,25 +232,24 @@ REPORT_SCHEMA = ("crsdephour int, origin string, dest string, dofW int, carrier
 _REPORT_COLUMNS = ["crsdephour", "origin", "dest", "dofW", "carrier", "pred_dtree", "label"]
 
 
-def prediction_report_table(scored: DataFrame) -> DataFrame:
-    """All eight reports of a batch of scored records in one aggregation: a
+def prediction_report_table(scored: DataFrame, reports: Sequence[str] = tuple(REPORT_KEYS)) -> DataFrame:
+    """The named reports of a batch of scored records in one aggregation: a
     grouping set per report, so the batch is read and shuffled once. Each row
     names its ``report``; ``n`` counts all rows, ``n_pred`` rows with a
     prediction and ``n_label`` rows with a label."""
-    position = {c: i for i, c in enumerate(_REPORT_COLUMNS)}
-    width = len(_REPORT_COLUMNS)
-
-    def gid(keys: list[str]) -> int:
-        # grouping_id() sets bit (width - 1 - i) when column i is not grouped.
-        return sum(1 << (width - 1 - position[c]) for c in _REPORT_COLUMNS if c not in keys)
-
+    grouped = [c for c in _REPORT_COLUMNS if any(c in REPORT_KEYS[report] for report in reports)]
     name = F.lit(None).cast(T.StringType())
-    for report, keys in REPORT_KEYS.items():
-        name = F.when(F.grouping_id() == F.lit(gid(keys)), F.lit(report)).otherwise(name)
-    sets = [[F.col(c) for c in keys] for keys in REPORT_KEYS.values()]
-    return (scored.groupingSets(sets, *_REPORT_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("n"), F.count("pred_dtree").alias("n_pred"),
-                 F.count("label").alias("n_label"), name.alias("report")))
+    for report in reports:
+        # grouping_id() has a bit for each column, the first one highest, set when it is not grouped.
+        gid = sum(1 << i for i, c in enumerate(reversed(grouped)) if c not in REPORT_KEYS[report])
+        name = F.when(F.grouping_id() == F.lit(gid), F.lit(report)).otherwise(name)
+    sets = [[F.col(c) for c in REPORT_KEYS[report]] for report in reports]
+    table = (scored.groupingSets(sets, *grouped)
+             .agg(F.count(F.lit(1)).alias("n"), F.count("pred_dtree").alias("n_pred"),
+                  F.count("label").alias("n_label"), name.alias("report")))
+    types = {f.name: f.dataType for f in SCORED_READ.fields}
+    return table.select(*[F.col(c) if c in grouped else F.lit(None).cast(types[c]).alias(c) for c in _REPORT_COLUMNS],
+                        "n", "n_pred", "n_label", "report")
 
 
 def report_from_table(table: DataFrame, report: str) -> DataFrame:
@@ -313,14 +278,18 @@ def prediction_reports(scored: DataFrame) -> dict[str, DataFrame]:
 
 def stream_prediction_reports(spark: SparkSession, scored_topic_path: str | DataFrame, out_root: str,
                               checkpoint: str, trigger: str | None = STREAM_TRIGGER,
-                              max_files_per_trigger: int | None = None,
-                              available_now: bool = False) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None, available_now: bool = False,
+                              reports: Sequence[str] = tuple(REPORT_KEYS)) -> StreamingQuery:
     """The streaming reporter: for each micro-batch of the scored topic, decode
-    the usable messages and compute the eight prediction reports of that batch
+    the usable messages and compute the prediction ``reports`` of that batch
     alone in one aggregation, written to ``out_root/reports/batch_id=<id>``
-    (read one report back with :func:`read_report`)."""
+    (read one report back with :func:`read_report`). Only fields that these
+    reports need are decoded."""
+    used = {"pred_dtree", "label", *(c for report in reports for c in REPORT_KEYS[report])}
+    fields = T.StructType([f for f in SCORED_READ.fields if f.name in used])
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        table = prediction_report_table(decoded_records(batch, SCORED_READ)).persist()
+        table = prediction_report_table(decoded_records(batch, fields), reports).persist()
         try:
             if table.isEmpty():
                 return
@@ -329,7 +298,7 @@ def stream_prediction_reports(spark: SparkSession, scored_topic_path: str | Data
             table.unpersist()
 
     return _batch_sink(process, _messages(spark, scored_topic_path, max_files_per_trigger),
-                       checkpoint, trigger, available_now)
+                       checkpoint, trigger, available_now, out_root, ["reports"])
 
 
 def read_report(spark: SparkSession, out_root: str, report: str) -> DataFrame:

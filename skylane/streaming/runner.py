@@ -9,6 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from skylane.defaults import STREAM_TRIGGER
 
 
+#: What Spark says of a query that has looked for input and found none.
+NO_INPUT = "Waiting for data to arrive"
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None = STREAM_TRIGGER,
                  available_now: bool = False) -> DataStreamWriter:
     """A processing-time trigger (one micro-batch per interval), or, with
@@ -40,9 +44,9 @@ def completed_batches(query: StreamingQuery) -> int:
 
 def stop_after_batches(query: StreamingQuery, batches: int = 1, poll_s: float = 0.05) -> int:
     """Stop ``query`` as soon as it has completed ``batches`` micro-batches with
-    input, however long they take, or when it has ended by itself. Returns the
-    number completed when it stopped."""
-    while completed_batches(query) < batches and query.isActive:
+    input, however long they take, when all input is processed, or when it has
+    ended by itself. Returns the number completed when it stopped."""
+    while completed_batches(query) < batches and query.isActive and query.status["message"] != NO_INPUT:
         time.sleep(poll_s)
     query.stop()
     return completed_batches(query)

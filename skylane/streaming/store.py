@@ -1,8 +1,8 @@
 """A stored table of scored flights, one record per flight, that a stream keeps up to date.
 
-Each micro-batch adds the newest record of its flights to the store, and every so many batches all
-that is stored is merged into one table. Readers take the last merged table and the updates after
-it, and of each flight the newest record. So a batch costs what is in it, the order in which
+Each micro-batch adds the newest record of its flights to the store. As batches are merged, so are
+the records of a flight: each is written again a few times at most, however large the store is.
+Readers take of each flight the newest record. So a batch costs what is in it, the order in which
 messages arrive does not matter, and reading one twice changes nothing.
 """
 
@@ -16,41 +16,33 @@ from skylane.defaults import STREAM_TRIGGER
 from skylane.functions.messages import decoded_records
 from skylane.schemas import MESSAGE, SCORED, names
 from skylane.sources.topics import stream_topic
-from skylane.streaming.jobs import latest_attempts, write_batch_output
+from skylane.streaming.outputs import merge_outputs, read_batch_output, write_batch_output
 from skylane.streaming.runner import with_trigger
 
 #: What makes a message newer than another, in this order.
 AGE = ["publish_ts", "topic_partition", "topic_offset"]
-#: Micro-batches from one merged table to the next.
-MERGE_EVERY = 50
 
 
 def newest_records(records: DataFrame) -> DataFrame:
     """The whole newest record of each ``_id``."""
-    fields = [c for c in names(SCORED) if c != "_id"]
+    fields = [c for c in records.columns if c not in ("_id", *AGE)]
     return records.groupBy("_id").agg(F.max(F.struct(*AGE, *fields)).alias("newest")).select("_id", "newest.*")
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
-    merged = latest_attempts(spark, root, "merged")
-    last = max(merged, default=-1)
-    paths = [path for batch, path in latest_attempts(spark, root, "updates").items() if batch > last]
-    if merged:
-        paths.append(merged[last])
     shape = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in [*SCORED.fields, *(MESSAGE[c] for c in AGE)])
-    return newest_records(spark.read.schema(shape).parquet(*paths) if paths else spark.createDataFrame([], shape))
+    return newest_records(read_batch_output(spark, root, "updates", shape))
 
 
 def stream_flight_store(spark: SparkSession, topic: str | DataFrame, root: str, checkpoint: str,
                         trigger: str | None = STREAM_TRIGGER, max_files_per_trigger: int | None = None,
-                        available_now: bool = False, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+                        available_now: bool = False) -> StreamingQuery:
     """Keeps the store in folder ``root`` up to date with a topic of scored flights (a topic folder,
     or a stream of messages). Messages that are not one JSON object with an ``_id`` change nothing."""
     def process(batch: DataFrame, batch_id: int) -> None:
         records = decoded_records(batch, SCORED, keep=AGE).where("_id IS NOT NULL")
         write_batch_output(newest_records(records), root, "updates", batch_id)
-        if (batch_id + 1) % merge_every == 0:
-            write_batch_output(_stored(batch.sparkSession, root), root, "merged", batch_id)
+        merge_outputs(batch.sparkSession, root, "updates", batch_id, newest_records)
 
     messages = topic if isinstance(topic, DataFrame) else stream_topic(spark, topic, max_files_per_trigger)
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -25,6 +25,8 @@ LINES = [
     ("b.csv", 3, HEADER + ","),
     ("b.csv", 4, "20,1,2024-05-20,DL,1,ORD,OGM,1050,,1757,,367.00,2585.00,"),
     ("b.csv", 5, "20,1,2024-05-20,DL,1,ORD,OGM,1050,1d,1757,0,367.00,2585.00,"),
+    ("b.csv", 6, '"20",1,"2024-05-20",DL,1,ORD,OGM,1050,"12.00","1757",0,367.00,2585.00,'),
+    ("b.csv", 7, '20,1,2024-05-20,DL,1,ORD,OGM,1050,"1d",1757,0,367.00,2585.00,'),
 ]
 
 
@@ -48,7 +50,7 @@ def test_parse_binds_by_position_and_nulls_bad_cells(spark):
     assert (quoted.carrier, quoted.fl_num, quoted.dest, quoted.distance) == ("DL", "5973", "OGM", 2585.0)
     assert rows[("b.csv", 4)].dep_delay_new is None  # empty cell
     assert rows[("b.csv", 5)].dep_delay_new is None  # not a plain decimal
-    assert len(rows) == 12
+    assert len(rows) == 14
 
 
 def test_validation_reasons(spark):
@@ -63,6 +65,7 @@ def test_validation_reasons(spark):
         ("a.csv", 10): "field_count",
         ("b.csv", 3): "header",
         ("b.csv", 5): "bad_value",
+        ("b.csv", 7): "bad_value",
     }
 
 

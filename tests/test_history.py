@@ -15,6 +15,7 @@ from skylane.schemas import MESSAGE, RAW
 from skylane.sources.jsonlines import read_json_lines, write_json_lines
 from skylane.sources.tables import read_table
 from skylane.sources.topics import publish
+from skylane.streaming import outputs
 from skylane.streaming.runner import drain
 from skylane.streaming.store import FLIGHT_STORE_SQL, read_flight_store, stream_flight_store
 from tests.oracle import assert_same, data_dir
@@ -48,12 +49,13 @@ def test_connections_at_the_edges_of_their_time(spark):
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_flight_store_matches_sql_however_batches_are_cut(spark, sf, scratch):
+def test_flight_store_matches_sql_however_batches_are_cut(spark, sf, scratch, monkeypatch):
+    monkeypatch.setattr(outputs, "MERGE_EVERY", 2)
     topic, root = os.path.join(scratch, "topic"), os.path.join(scratch, "store")
     # In no order of time, so that older messages arrive after newer ones.
     publish(read_table(spark, data_dir(sf), "scored_history").repartition(5, "topic_offset"), topic)
     run = lambda: drain(stream_flight_store(spark, topic, root, os.path.join(scratch, "ckpt"),
-                                            max_files_per_trigger=1, available_now=True, merge_every=2))
+                                            max_files_per_trigger=1, available_now=True))
     assert read_flight_store(spark, root).count() == 0
     run()
     assert_same(read_flight_store(spark, root), data_dir(sf), FLIGHT_STORE_SQL)

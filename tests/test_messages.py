@@ -25,6 +25,10 @@ MSGS = [
     ('{"_id":"a"}],[1', False),
     ('{"_id":"a"},{"_end":true}', False),
     ("{'_id':'q'}", False),
+    ('{"_id":"a"},{"_end":true}]', False),
+    ('{"_id":"a"},{"_end":"~~~~~~~~~~~~~~~~~~~"}]', False),
+    ('{"_id":"a"},{"\\u005fend":[1E9,1E9,1E9,1E9,1E9,1E9,1E9]}]', False),
+    ('{"_id":"own","_end":"a field of the message"}', True),
     ('{"_id":"i","dofW":"seven","dist":5}', True),
 ]
 
@@ -53,10 +57,10 @@ def test_encode_then_decode_gives_the_rows_back(spark):
 
 
 def test_json_lines_take_one_object_or_an_array_of_them(spark, scratch):
-    lines = ['{"_id":"a"}', '{"_id":"b"} junk', "{'_id':'c'}", '[{"_id":"d"},{"_id":"e"}]', "", "  ", "null", "[]x", ' {"_id":"f"} ']
+    lines = ['{"_id":"a"}', '{"_id":"b"} junk', "{'_id':'c'}", '[{"_id":"d"},{"_id":"e"}]', "", "  ", "null", "[]x", ' {"_id":"f"} ', '[{"_id":"g"}],"x":1', '[{"_id":"h"}],[{"_end":true}]]', "[]"]
     spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(f"{scratch}/lines")
     found = read_json_lines(spark, f"{scratch}/lines").collect()
-    assert [r["_id"] for r in found] == ["a", None, None, "d", "e", None, None, "f"]
+    assert [r["_id"] for r in found] == ["a", None, None, "d", "e", None, None, "f", None, None]
 
 
 def test_a_feature_that_is_not_a_number_is_screened(spark):

@@ -16,8 +16,9 @@ def test_every_row_is_drawn_independently(spark):
     one = stratified_sample(df, "c", {0.0: 0.3, 1.0: 1.0}, 36)
     again = stratified_sample(df, "c", {0.0: 0.3, 1.0: 1.0}, 36)
     assert one.collect() == again.collect()
-    copies = df.select(F.lit("same").alias("k"), F.lit(0.0).alias("c"))
-    assert 1300 < stratified_sample(copies, "c", {0.0: 0.3}, 36).count() < 1700
+    assert sorted(one.collect()) == sorted(stratified_sample(df.repartition(7, "c"), "c", {0.0: 0.3, 1.0: 1.0}, 36).collect())
+    copies = spark.range(25000).select(F.lit("same").alias("k"), F.lit(0.0).alias("c"))  # more than are numbered at a time
+    assert 7200 < stratified_sample(copies, "c", {0.0: 0.3}, 36).count() < 7800
     other_seed = stratified_sample(df, "c", {0.0: 0.3, 1.0: 1.0}, 37)
     assert {r.k for r in one.collect()} != {r.k for r in other_seed.collect()}
 

@@ -11,6 +11,7 @@ from skylane.operators.reports import predicted_by
 from skylane.schemas import FLIGHT, SCORED, SCORED_READ
 from skylane.sources.topics import as_messages, publish, publish_file, read_topic
 from skylane.streaming import jobs as J
+from skylane.streaming import outputs
 from skylane.streaming.runner import drain
 from skylane.streaming.screen import screen, vocabulary
 
@@ -210,6 +211,28 @@ def test_a_rewritten_batch_replaces_its_output_without_deleting(spark, scratch):
     assert sorted(tuple(r) for r in J.read_batch_output(spark, root, "r").collect()) == got
 
 
+def test_outputs_are_merged_in_levels(spark, scratch, monkeypatch):
+    monkeypatch.setattr(outputs, "MERGE_EVERY", 3)
+    root, written = os.path.join(scratch, "out"), []
+    for batch in range(23):
+        for attempt in range(1 + (batch in (8, 14))):  # these batches are replayed after their merge
+            if batch != 4:
+                outputs.write_batch_output(spark.createDataFrame([(batch, attempt)], "n long, attempt_no long"), root, "r", batch)
+            outputs.merge_outputs(spark, root, "r", batch)
+        written += [(batch, batch, attempt)] * (batch != 4)
+        if batch % 4 == 2:
+            assert sorted(map(tuple, outputs.read_batch_output(spark, root, "r").collect())) == written
+    single, merged = outputs.output_folders(spark, root, "r")
+    assert (len(single), len(merged)) == (2, 3)  # 21 and 22, after 0-8, 9-17 and 18-20
+
+
+def test_a_restart_on_an_empty_topic_ends(spark, scratch):
+    topic = os.path.join(scratch, "empty")
+    publish(as_messages(spark.createDataFrame([], "msg string"), "empty", 1), topic)
+    done, copied = J.copy_with_restart(spark, topic, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert (done, copied.count()) == (0, 0)
+
+
 def test_subscribe_reads_several_topic_folders(spark, scratch):
     from skylane.sources.topics import subscribe_folders
     for name, n in [("a.flights", 3), ("b.flights", 4)]:
