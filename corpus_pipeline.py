@@ -11,6 +11,10 @@ from skylane.llm.tokens import vocabulary
 from skylane.sources.tables import read_table
 
 
+#: As the quality rules ask for.
+FEWEST_WORDS = 50
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """The documents with n_chars as their text now is."""
     return docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -22,8 +26,11 @@ def judge_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Runs of lines that an earlier document has go; every document stays."""
-    return _counted(line_dedup.delete_repeated_runs(docs).select(*docs.columns))
+    """Runs of lines that an earlier document has go. So do documents that this leaves with fewer
+    words than a good document needs: they are what a copy had of its own. All others stay."""
+    left = line_dedup.delete_repeated_runs(docs)
+    whole = (F.col("n_deleted_lines") == 0) | (F.regexp_count("text", F.lit(r"\S+")) >= FEWEST_WORDS)
+    return _counted(left.where(whole).select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
