@@ -3,12 +3,17 @@
     python -m skylane JOB TABLES [--out FOLDER] [--show N]
     python -m skylane key_files EXPORTS --out FOLDER
     python -m skylane train_files FLIGHTS --out MODEL
+    python -m skylane evaluate_files FLIGHTS --model MODEL [--out FOLDER]
+    python -m skylane publish_lines FILE --out TOPIC [--kafka SERVERS]
+    python -m skylane read_messages TOPIC [--out FOLDER] [--kafka SERVERS]
     python -m skylane STREAM TOPIC --out FOLDER --checkpoint FOLDER [--model MODEL] [--kafka SERVERS] [--once]
 
 JOB is a job name such as ``key_flights`` or ``evaluate_delay_model`` (``list``
 prints them all). The result is written as Parquet to ``--out`` (a new
-folder), or its first rows are printed. ``key_files`` and ``train_files`` start
-from CSV exports and from JSON-lines flights. A STREAM job (``stream_enrich``,
+folder), or its first rows are printed. ``key_files`` starts from CSV exports,
+``train_files`` and ``evaluate_files`` from JSON-lines flights. ``publish_lines``
+sends every line of a file to a topic, and ``read_messages`` reads a topic from its
+first message to its present end. A STREAM job (``stream_enrich``,
 ``stream_prediction_reports``, ``stream_flight_store``, ``stream_departure_board``) runs until it is
 stopped, or with ``--once`` until all that is there now is processed; TOPIC is a
 topic folder, or with ``--kafka`` the names of topics.
@@ -70,7 +75,9 @@ JOBS = {
     "carrier_delay_vs_expected": delays.carrier_delay_vs_expected,
     "flight_history_features": delays.flight_history_features,
 }
-FILE_JOBS = {"key_files": files.key_files, "train_files": files.train_files}
+# Jobs that write what they make to --out, and those whose result is a report.
+FILE_JOBS = {"key_files": files.key_files, "train_files": files.train_files, "publish_lines": files.publish_lines}
+REPORTS_ON_FILES = {"evaluate_files": files.evaluate_files, "read_messages": files.read_messages}
 STREAM_JOBS = {
     "stream_enrich": jobs.stream_enrich,
     "stream_prediction_reports": jobs.stream_prediction_reports,
@@ -97,28 +104,32 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
-    parser.add_argument("--model", help="model folder of stream_enrich")
+    parser.add_argument("--model", help="model folder of stream_enrich and evaluate_files")
     parser.add_argument("--checkpoint", help="checkpoint folder of a stream")
-    parser.add_argument("--kafka", help="Kafka servers to read from, and to publish scored flights to")
+    parser.add_argument("--kafka", help="Kafka servers to read from and to publish to")
     parser.add_argument("--once", action="store_true", help="end a stream when all input is processed")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(sorted([*JOBS, *FILE_JOBS, *STREAM_JOBS])))
+        print("\n".join(sorted([*JOBS, *FILE_JOBS, *REPORTS_ON_FILES, *STREAM_JOBS])))
         return 0
-    if args.job not in {*JOBS, *FILE_JOBS, *STREAM_JOBS} or not args.tables:
+    if args.job not in {*JOBS, *FILE_JOBS, *REPORTS_ON_FILES, *STREAM_JOBS} or not args.tables:
         parser.error(f"unknown job or no input: {args.job}")
-    if args.job not in JOBS and not args.out:
+    if args.job in {*FILE_JOBS, *STREAM_JOBS} and not args.out:
         parser.error(f"{args.job} needs --out")
-    if args.job in STREAM_JOBS and not args.checkpoint or args.job == "stream_enrich" and not args.model:
-        parser.error(f"{args.job} needs --checkpoint, and stream_enrich --model")
+    if args.job in STREAM_JOBS and not args.checkpoint or args.job in ("stream_enrich", "evaluate_files") and not args.model:
+        parser.error(f"{args.job}: streams need --checkpoint, stream_enrich and evaluate_files --model")
     spark = build_session(f"skylane-{args.job}")
     if args.job in STREAM_JOBS:
         run_stream(spark, args)
         return 0
     if args.job in FILE_JOBS:
-        FILE_JOBS[args.job](spark, args.tables, args.out).show(args.show, truncate=False)
+        more = [args.kafka] if args.job == "publish_lines" else []
+        FILE_JOBS[args.job](spark, args.tables, args.out, *more).show(args.show, truncate=False)
         return 0
-    result = JOBS[args.job](spark, args.tables)
+    if args.job in REPORTS_ON_FILES:
+        result = REPORTS_ON_FILES[args.job](spark, args.tables, args.model if args.job == "evaluate_files" else args.kafka)
+    else:
+        result = JOBS[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -35,6 +35,9 @@ def test_exports_become_keyed_flights_and_flights_a_model_that_scores_a_stream(s
     keyed = read_json_lines(spark, at("keyed"))
     assert_same(keyed.select(names(KEYED)), tables, KEY_FLIGHTS_SQL)
     assert main(["train_files", at("keyed"), "--out", at("model")]) == 0
+    assert main(["evaluate_files", at("keyed"), "--model", at("model"), "--out", at("evaluation")]) == 0
+    summary = spark.read.parquet(at("evaluation")).first()
+    assert summary["counttotal"] == keyed.count() and summary["correct"] + summary["wrong"] == summary["counttotal"]
     publish(read_table(spark, tables, "flight_messages"), at("topic"))
     assert main(["stream_enrich", at("topic"), "--model", at("model"), "--out", at("scored"),
                  "--checkpoint", at("checkpoint"), "--once"]) == 0
@@ -43,6 +46,18 @@ def test_exports_become_keyed_flights_and_flights_a_model_that_scores_a_stream(s
     assert read_batch_output(spark, at("scored"), "scored").count() > 0
 
 
+def test_lines_are_published_and_read_back(spark, scratch):
+    lines = ['{"_id":"a"}', "not JSON", " {} "]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.text(os.path.join(scratch, "lines"))
+    topic, out = os.path.join(scratch, "flights.new"), os.path.join(scratch, "out")
+    for _ in range(2):
+        assert main(["publish_lines", os.path.join(scratch, "lines"), "--out", topic]) == 0
+    assert main(["read_messages", topic, "--out", out]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r["msg"] for r in rows) == sorted(2 * lines)
+    assert {r["topic"] for r in rows} == {"flights.new"} and len({r["topic_offset"] for r in rows}) == 6
+
+
 def test_scored_flights_are_published_to_kafka_too(spark, scratch, monkeypatch):
     # No broker here: what would be sent is counted instead.
     sent = []
