@@ -45,7 +45,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, in training sequences."""
-    return packing.pack(docs, vocabulary("word_bpe_49k.json"), end_id=1)
+    return packing.pack(docs, vocabulary("word_bpe_49k.json"), end_id=1, names_as_text=True)
 
 
 STAGES = [
