@@ -10,7 +10,7 @@ lengths that are powers of two, which need no padding either.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,8 +22,9 @@ from skylane.llm.tokens import ID, encoder
 PER_TASK = 1 << 36
 
 
-def fill(documents: Iterable[tuple], capacity: int) -> Iterator[tuple]:
-    """(document, start, length, sequence, offset) of every piece of (document, length) pairs."""
+def fill(documents: Iterable[tuple], capacity: int, cut: Callable = lambda document, start, end: document) -> Iterator[tuple]:
+    """(cut, start, length, sequence, offset) of every piece of (document, length) pairs. ``cut``
+    takes out of a document what a piece keeps of it while its sequence is open."""
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
     open_: dict[int, list[tuple]] = {1 << j: [] for j in range(capacity.bit_length())}
@@ -33,7 +34,7 @@ def fill(documents: Iterable[tuple], capacity: int) -> Iterator[tuple]:
         while start < length:
             size = min(capacity, 1 << ((length - start).bit_length() - 1))
             pieces = open_[size]
-            pieces.append((document, start, size))
+            pieces.append((cut(document, start, start + size), start, size))
             start += size
             if len(pieces) * size == capacity:
                 yield from ((*piece, sequence, k * size) for k, piece in enumerate(pieces))
@@ -47,19 +48,20 @@ def fill(documents: Iterable[tuple], capacity: int) -> Iterator[tuple]:
             sequence += 1
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, names_as_text: bool = False) -> DataFrame:
     """One row per piece: doc_id, ``start`` in its document, ``length``, ``ids`` (little-endian
     unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.
 
     ``end_id`` ends every document, so a null or empty text is one piece of one id. Rows are
     packed one by one, whether or not their doc_id is null or repeated; other columns are
-    ignored. ``tokenizer`` is the path of a tokenizers file on the workers."""
+    ignored. ``tokenizer`` is the path of a tokenizers file on the workers. With
+    ``names_as_text`` the names of special tokens in a text are read as text."""
     end = int(end_id).to_bytes(ID.itemsize, "little")
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, first = encoder(tokenizer), TaskContext.get().partitionId() * PER_TASK
+        own, first = encoder(tokenizer, names_as_text), TaskContext.get().partitionId() * PER_TASK
 
         def lengths():
             for batch in batches:
@@ -74,9 +76,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
             return pa.RecordBatch.from_arrays([
                 pa.array(c, pa.binary() if name == "ids" else pa.int64()) for name, c in zip(names, zip(*rows))], names)
 
-        for (key, ids), start, length, sequence, offset in fill(lengths(), capacity):
-            rows.append((key, start, length, ids[start * ID.itemsize:(start + length) * ID.itemsize],
-                         len(ids) // ID.itemsize, first + sequence, offset))
+        def cut(document, start, end):
+            key, ids = document
+            return key, ids[start * ID.itemsize:end * ID.itemsize], len(ids) // ID.itemsize
+
+        for (key, ids, tokens), start, length, sequence, offset in fill(lengths(), capacity, cut):
+            rows.append((key, start, length, ids, tokens, first + sequence, offset))
             held += length
             if len(rows) >= 20_000 or held >= 2_000_000:
                 yield batch_of(rows)

@@ -9,7 +9,10 @@ windows without either have none and are not read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -93,13 +96,17 @@ def labelled(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows with their tags: 0 outside, 2k + 1 where a span of kind k begins, 2k + 2 inside.
     A span that a window cuts is tagged as far as it is seen."""
     spans = exact_spans(text)
+    ahead = deque(sorted(range(len(spans)), key=lambda k: spans[k][1]))
+    seen: list[int] = []
     for start in window_starts(text):
+        while ahead and spans[ahead[0]][1] < start + WIDTH:
+            seen.append(ahead.popleft())
+        seen = sorted(k for k in seen if spans[k][2] > start)
         tags = np.zeros(WIDTH, np.int64)
-        for kind, a, b in spans:
-            if a < start + WIDTH and b > start:
-                tags[max(a - start, 0):b - start] = 2 * KINDS.index(kind) + 2
-                if a >= start:
-                    tags[a - start] -= 1
+        for kind, a, b in (spans[k] for k in seen):
+            tags[max(a - start, 0):b - start] = 2 * KINDS.index(kind) + 2
+            if a >= start:
+                tags[a - start] -= 1
         yield window(text, start), tags
 
 
@@ -185,6 +192,14 @@ def added_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, i
     return out
 
 
+def apart(spans: list[tuple[str, int, int]], others: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The spans that overlap none of the others."""
+    starts = sorted((a, b) for _, a, b in others)
+    ends = list(accumulate((b for _, b in starts), max))
+    before = lambda b: bisect_left(starts, (b,))
+    return [(k, a, b) for k, a, b in spans if not before(b) or ends[before(b) - 1] <= a]
+
+
 def find(docs: DataFrame) -> DataFrame:
     """doc_id and ``spans`` of every row, by kind and start: code points, end exclusive, and
     whether an exact pattern says so. Added spans never overlap exact ones. A null text has none."""
@@ -196,8 +211,7 @@ def find(docs: DataFrame) -> DataFrame:
             out = []
             for text, more in zip(texts, added_spans(texts, tagger) if tagger else [[]] * len(texts)):
                 exact = exact_spans(text)
-                more = [(k, a, b) for k, a, b in more if not any(a < y and x < b for _, x, y in exact)]
-                spans = [(KINDS.index(k), a, b, e) for found, e in ((exact, True), (more, False)) for k, a, b in found]
+                spans = [(KINDS.index(k), a, b, e) for found, e in ((exact, True), (apart(more, exact), False)) for k, a, b in found]
                 out.append([{"kind": KINDS[k], "start": a, "end": b, "exact": e} for k, a, b, e in sorted(spans)])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("exact", pa.bool_())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["doc_id", "spans"])

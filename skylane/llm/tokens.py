@@ -26,14 +26,17 @@ def vocabulary(name: str) -> str:
 
 
 class Encoder:
-    """Encodes texts with a tokenizers file; names of special tokens in a text are plain text."""
+    """Encodes texts with a tokenizers file. Where a text has the name of a special token, it gets
+    that token's id, or with ``names_as_text`` the ids of the name's letters: then no text can end
+    a document or start one."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, names_as_text: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = names_as_text
+        self.names = [] if names_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
@@ -57,7 +60,7 @@ class Encoder:
         known, out, cut = self.known, [], []
         for text in texts:
             text = text or ""
-            if UNEVEN.search(text):
+            if UNEVEN.search(text) or any(name in text for name in self.names):
                 cut.append(None)
             else:
                 cut.append(text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0"))
@@ -76,6 +79,6 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, names_as_text: bool = False) -> Encoder:
     """One encoder per file and worker process."""
-    return Encoder(path)
+    return Encoder(path, names_as_text)

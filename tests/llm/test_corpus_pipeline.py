@@ -18,3 +18,11 @@ def test_stages_take_effect_and_keep_the_columns(spark, scratch):
     assert [(r["doc_id"], r["text"].strip(), r["n_chars"]) for r in docs.orderBy("doc_id").collect()] == [(0, text(0), len(text(0))), (3, text(3), len(text(3)) + 1)]
     packed = corpus_pipeline.run(spark, scratch)
     assert sorted(r["doc_id"] for r in packed.groupBy("doc_id").agg(F.count("start")).collect()) == [0, 3]
+
+
+def test_a_near_copy_leaves_no_scrap(spark):
+    lines = [f"line {i} of a text that two documents share but for one line" for i in range(20)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines[:9], "a line of its own", *lines[10:]]))], "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.delete_repeated_lines(spark, docs, "")
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+    assert corpus_pipeline.delete_repeated_lines(spark, docs.limit(0), "").count() == 0

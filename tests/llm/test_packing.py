@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -9,12 +10,13 @@ from skylane.llm.tokens import Encoder, vocabulary
 from tests.llm.rows import SCHEMA, make, odd_rows, random_texts
 
 
+@pytest.mark.parametrize("as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_are_those_of_the_whole_text(name):
+def test_ids_are_those_of_the_whole_text(name, as_text):
     texts = random_texts(7, 300, 30, ["The", "it's", "x", "1234", "É", "é", "́", "!?", "<|endoftext|>", "\0", "İ"], [" ", " ", "\n", "  ", "\n\n", " \n", "\t", "\x1c", "\xa0", ""])
     plain = Tokenizer.from_file(vocabulary(name))
-    plain.encode_special_tokens = True
-    own = Encoder(vocabulary(name))
+    plain.encode_special_tokens = as_text
+    own = Encoder(vocabulary(name), as_text)
     for _ in range(2):
         got = own.encode([*texts, None])
         assert [np.frombuffer(x, "<u4").tolist() for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts] + [[]]
@@ -44,6 +46,15 @@ def test_pieces_hold_every_id_once_without_padding(spark):
     assert packing.pack(spark.createDataFrame([], SCHEMA), vocabulary("word_bpe_49k.json"), 1).count() == 0
 
 
+def test_open_sequences_keep_pieces_alone():
+    documents = ((bytes(400_000), 100_001) for _ in range(1000))  # 100,001 ends in a piece of one
+    tracemalloc.start()
+    assert sum(size for _, _, size, *_ in packing.fill(documents, 2048, lambda ids, a, b: ids[4 * a:4 * b])) == 100_001_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+
+
 def test_capacity_is_a_power_of_two():
     with pytest.raises(ValueError):
         list(packing.fill([], 100))

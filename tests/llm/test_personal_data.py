@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 
@@ -106,3 +107,21 @@ def test_every_row_is_answered(spark):
     spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"] if s["exact"]] for r in found}
     assert len(found) == len(rows) and spans[0] == [("email", 9, 28), ("phone", 32, 49)] and not any(spans[k] for k in spans if k != 0)
     assert pii.find(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_logs_take_time_in_proportion():
+    line = "10.0.0.1 called 192.168.100.200 at +44 20 7946 0958\n"  # made up
+    times = []
+    for n in 5_000, 20_000:
+        start = time.process_time()
+        windows = sum(1 for _ in pii.labelled(line * n))
+        spans = pii.exact_spans(line * n)
+        assert pii.apart(spans, spans) == [] and windows > n
+        times.append(time.process_time() - start)
+    assert times[1] < 10 * times[0]
+
+
+def test_spans_apart_from_others():
+    spans = [("ip", a, a + n) for a in range(12) for n in (1, 3)]
+    others = [("card", 2, 4), ("email", 3, 9), ("ip", 5, 6)]
+    assert pii.apart(spans, others) == [s for s in spans if not any(s[1] < b and a < s[2] for _, a, b in others)]
