@@ -25,25 +25,31 @@ def _parse(text: Column, schema: T.StructType, of_array: bool) -> Column:
     element = T.StructType([*schema.fields, T.StructField(END, T.StringType())])
     opening, closing = (",[", "]]") if of_array else (",", "]")
     wrapped = F.concat(F.lit("["), text, F.lit(f'{opening}{{"{END}":"'), mark, F.lit(f'"}}{closing}'))
-    parsed = F.from_json(wrapped, T.ArrayType(T.ArrayType(element) if of_array else element),
+    values = F.from_json(wrapped, T.ArrayType(T.ArrayType(element) if of_array else element),
                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    marked = lambda x: (F.get(x, F.lit(0)) if of_array else x)[END] == mark
-    return F.transform(parsed, lambda x, i: F.when((i == 0) | marked(x), x))
+    return F.struct(values.alias("values"), mark.alias("mark"))
 
 
 def parse_single_object(msg: Column, schema: T.StructType) -> Column:
-    """Array of the parsed record and the marker; test it with :func:`is_single`."""
+    """The parsed text and its marker: :func:`is_single` tests them, :func:`value_of` is the record."""
     return _parse(msg, schema, of_array=False)
 
 
 def parse_single_array(text: Column, schema: T.StructType) -> Column:
-    """Array of the parsed array of records and the marker; test it with :func:`is_single`."""
+    """As :func:`parse_single_object`, for an array of records; test it with ``of_array``."""
     return _parse(text, schema, of_array=True)
 
 
-def is_single(parsed: Column) -> Column:
+def value_of(parsed: Column) -> Column:
+    return F.get(parsed["values"], F.lit(0))
+
+
+def is_single(parsed: Column, of_array: bool = False) -> Column:
     """True when the text was exactly one JSON value of the asked kind."""
-    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1)).isNotNull(), F.lit(False))
+    values = parsed["values"]
+    last = F.get(values, F.lit(1))
+    marker = (F.get(last, F.lit(0)) if of_array else last)[END]
+    return F.coalesce((F.size(values) == 2) & value_of(parsed).isNotNull() & (marker == parsed["mark"]), F.lit(False))
 
 
 def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
@@ -58,7 +64,7 @@ def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
     parsed = parse_single_object(F.col(msg), schema)
     staged = df.select(*(keep or []), parsed.alias("_parsed"))
     ok = is_single(F.col("_parsed"))
-    fields = [F.when(ok, F.get("_parsed", F.lit(0))[f.name]).alias(f.name) for f in schema.fields]
+    fields = [F.when(ok, value_of(F.col("_parsed"))[f.name]).alias(f.name) for f in schema.fields]
     record = F.struct(*([ok.alias(flag)] if flag else []), *fields)
     return staged.select(*(keep or []), F.inline(F.array(record)))
 
@@ -69,7 +75,7 @@ def decoded_records(df: DataFrame, schema: T.StructType, msg: str = "msg",
     the decoded array is unpacked by ``inline``, empty for other messages)."""
     parsed = parse_single_object(F.col(msg), schema)
     staged = df.select(*(keep or []), parsed.alias("_parsed"))
-    record = F.get("_parsed", F.lit(0))
+    record = value_of(F.col("_parsed"))
     one = F.when(is_single(F.col("_parsed")), F.array(F.struct(*[record[f.name].alias(f.name) for f in schema.fields])))
     return staged.select(*(keep or []), F.inline(one))
 

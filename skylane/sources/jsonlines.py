@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylane.functions.messages import is_single, parse_single_array, parse_single_object
+from skylane.functions.messages import is_single, parse_single_array, parse_single_object, value_of
 from skylane.schemas import FLIGHT
 
 
@@ -21,8 +21,8 @@ def read_json_lines(spark: SparkSession, paths: str | list[str],
     array = F.when(F.ltrim(line).startswith("["), line)
     parsed = (spark.read.text(paths).where(F.trim(line, F.lit(" \t\r")) != "")
               .select(parse_single_object(line, schema).alias("_one"), parse_single_array(array, schema).alias("_many")))
-    one = F.when(is_single(F.col("_one")), F.get("_one", F.lit(0)))
-    many = F.when(is_single(F.col("_many")), F.get("_many", F.lit(0)))
+    one = F.when(is_single(F.col("_one")), value_of(F.col("_one")))
+    many = F.when(is_single(F.col("_many"), of_array=True), value_of(F.col("_many")))
     return (parsed.select(F.explode(F.coalesce(many, F.array(one))).alias("_row"))
             .select(*[F.col("_row")[f.name].alias(f.name) for f in schema.fields]))
 

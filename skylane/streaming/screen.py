@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylane.functions.messages import is_single, parse_single_object
+from skylane.functions.messages import is_single, parse_single_object, value_of
 from skylane.schemas import FLIGHT, MESSAGE_POSITION, names
 
 FEATURE_FIELDS = ("dofW", "carrier", "origin", "dest", "crsdephour", "crsdeptime",
@@ -62,7 +62,7 @@ def screen(messages: DataFrame, vocab: dict[str, list[str]], msg: str = "msg") -
     keep = [c for c in messages.columns if c not in names(FLIGHT)]
     parsed = messages.select(*keep, parse_single_object(F.col(msg), FLIGHT).alias("_parsed"))
     decoded = is_single(F.col("_parsed"))
-    record = F.get("_parsed", F.lit(0))
+    record = value_of(F.col("_parsed"))
     # Reason and fields leave as one record through ``inline``: a filter on the
     # reason then stays above the parse instead of re-parsing the message.
     judged = F.struct(_reason(F.col(msg), decoded, record, vocab).alias("reason"),
