@@ -40,6 +40,10 @@ from skylane.operators.sampling import stratified_sample, with_fold
 from skylane.schemas import FLIGHT, names
 
 
+#: Least rows that a task of a tree fit should count; fewer cost more in starting the task.
+ROWS_PER_TASK = 50_000
+
+
 def labeller(out: str = "label") -> Bucketizer:
     """Delay class as a pipeline stage: [0, 40) is 0.0, [40, inf] is 1.0."""
     return Bucketizer(splits=list(DELAY_SPLITS), inputCol="depdelay", outputCol=out)
@@ -146,7 +150,7 @@ def cross_validate(full_train: DataFrame, depths: Sequence[int] = MAX_DEPTHS,
         evaluator = accuracy_evaluator()
         tree_cv = CrossValidator(estimator=dt, estimatorParamMaps=grid, evaluator=evaluator,
                                  numFolds=folds, foldCol="fold", parallelism=parallelism,
-                                 seed=seed).fit(prepared)
+                                 seed=seed).fit(prepared.coalesce(n_sampled // ROWS_PER_TASK + 1))
     finally:
         if prepared is not None:
             prepared.unpersist()
