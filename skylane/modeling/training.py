@@ -29,6 +29,7 @@ from skylane.defaults import (
     DELAY_THRESHOLD,
     MAX_BINS,
     MAX_DEPTHS,
+    NUMERIC_FEATURES,
     NUM_FOLDS,
     ON_TIME_FRACTION,
     SAMPLE_SEED,
@@ -61,19 +62,20 @@ def accuracy_evaluator() -> MulticlassClassificationEvaluator:
 
 
 def model_pipeline(full_train: DataFrame, max_depth: int = 5, max_bins: int = MAX_BINS,
-                   handle_invalid: str = "error") -> tuple[Pipeline, DecisionTreeClassifier]:
+                   handle_invalid: str = "error", numeric: Sequence[str] = NUMERIC_FEATURES
+                   ) -> tuple[Pipeline, DecisionTreeClassifier]:
     """The model's stages, with the indexer fitted on the whole training table."""
     dt = tree(max_depth, max_bins)
     stages = [fit_indexer(full_train, handle_invalid=handle_invalid), encoder(), labeller(),
-              assembler(), dt]
+              assembler(numeric=numeric), dt]
     return Pipeline(stages=stages), dt
 
 
 def sample_for_training(flights: DataFrame, fraction: float = ON_TIME_FRACTION,
-                        seed: int = SAMPLE_SEED) -> DataFrame:
+                        seed: int = SAMPLE_SEED, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Every delayed flight and each on-time flight with probability ``fraction``,
-    with its ``delayed`` class."""
-    labelled = with_delay_class(flights.select(names(FLIGHT)), "delayed")
+    with its ``delayed`` class. ``numeric`` names features that are kept beside the flight's own columns."""
+    labelled = with_delay_class(flights.select(*dict.fromkeys([*names(FLIGHT), *numeric])), "delayed")
     return stratified_sample(labelled, "delayed", {0.0: fraction, 1.0: 1.0}, seed)
 
 
@@ -124,9 +126,12 @@ class TrainedModel:
 def cross_validate(full_train: DataFrame, depths: Sequence[int] = MAX_DEPTHS,
                    folds: int = NUM_FOLDS, fraction: float = ON_TIME_FRACTION,
                    seed: int = SAMPLE_SEED, max_bins: int = MAX_BINS,
-                   parallelism: int = 3) -> TrainedModel:
+                   parallelism: int = 3, handle_invalid: str = "error",
+                   numeric: Sequence[str] = NUMERIC_FEATURES) -> TrainedModel:
     """Sample, then compare tree depths by mean ``folds``-fold accuracy and refit
-    the best (the smaller depth on ties) on the whole sample.
+    the best (the smaller depth on ties) on the whole sample. ``numeric`` names the
+    features beside the categories; ``handle_invalid='keep'`` lets the model score
+    categories that it has not seen.
 
     The stages before the tree learn nothing from a fold: the indexer is fitted
     on the whole training table, the encoder only reads the indexer's category
@@ -139,8 +144,8 @@ def cross_validate(full_train: DataFrame, depths: Sequence[int] = MAX_DEPTHS,
     prepared = None
     try:
         n_delayed = full_train.where(F.col("depdelay") >= DELAY_THRESHOLD).count()
-        pipeline, dt = model_pipeline(full_train, max(depths), max_bins)
-        sample = drop_outcome_columns(with_fold(sample_for_training(full_train, fraction, seed),
+        pipeline, dt = model_pipeline(full_train, max(depths), max_bins, handle_invalid, numeric)
+        sample = drop_outcome_columns(with_fold(sample_for_training(full_train, fraction, seed, numeric),
                                                 folds, seed, columns=names(FLIGHT)))
         features = Pipeline(stages=pipeline.getStages()[:-1]).fit(sample)
         prepared = (features.transform(sample).select("features", "label", "fold")
