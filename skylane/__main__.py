@@ -24,7 +24,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from skylane.plans import cleaning, delays, evaluation, files, history, messages, model, reports
+from skylane.plans import alerts, cleaning, delays, evaluation, files, history, history_model, messages, model, reports
 from skylane.session import build_session
 from skylane.sources.topics import stream_kafka
 from skylane.streaming import board, jobs, store
@@ -74,10 +74,12 @@ JOBS = {
     "route_delay_percentiles": delays.route_delay_percentiles,
     "carrier_delay_vs_expected": delays.carrier_delay_vs_expected,
     "flight_history_features": delays.flight_history_features,
+    "train_history_model": history_model.train_history_model,
 }
 # Jobs that write what they make to --out, and those whose result is a report.
-FILE_JOBS = {"key_files": files.key_files, "train_files": files.train_files, "publish_lines": files.publish_lines}
-REPORTS_ON_FILES = {"evaluate_files": files.evaluate_files, "read_messages": files.read_messages}
+FILE_JOBS = {"key_files": files.key_files, "archive_files": files.archive_files, "train_files": files.train_files, "publish_lines": files.publish_lines}
+MODEL_REPORTS = {"evaluate_files": files.evaluate_files, "choose_alert_threshold": alerts.choose_alert_threshold}
+REPORTS_ON_FILES = {**MODEL_REPORTS, "read_messages": files.read_messages}
 STREAM_JOBS = {
     "stream_enrich": jobs.stream_enrich,
     "stream_prediction_reports": jobs.stream_prediction_reports,
@@ -104,7 +106,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
-    parser.add_argument("--model", help="model folder of stream_enrich and evaluate_files")
+    parser.add_argument("--model", help="folder of the saved model that the job uses")
     parser.add_argument("--checkpoint", help="checkpoint folder of a stream")
     parser.add_argument("--kafka", help="Kafka servers to read from and to publish to")
     parser.add_argument("--once", action="store_true", help="end a stream when all input is processed")
@@ -116,8 +118,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or no input: {args.job}")
     if args.job in {*FILE_JOBS, *STREAM_JOBS} and not args.out:
         parser.error(f"{args.job} needs --out")
-    if args.job in STREAM_JOBS and not args.checkpoint or args.job in ("stream_enrich", "evaluate_files") and not args.model:
-        parser.error(f"{args.job}: streams need --checkpoint, stream_enrich and evaluate_files --model")
+    if args.job in STREAM_JOBS and not args.checkpoint or args.job in ("stream_enrich", *MODEL_REPORTS) and not args.model:
+        parser.error(f"{args.job}: streams need --checkpoint, and jobs that use a saved model --model")
     spark = build_session(f"skylane-{args.job}")
     if args.job in STREAM_JOBS:
         run_stream(spark, args)
@@ -127,7 +129,7 @@ def main(argv: list[str] | None = None) -> int:
         FILE_JOBS[args.job](spark, args.tables, args.out, *more).show(args.show, truncate=False)
         return 0
     if args.job in REPORTS_ON_FILES:
-        result = REPORTS_ON_FILES[args.job](spark, args.tables, args.model if args.job == "evaluate_files" else args.kafka)
+        result = REPORTS_ON_FILES[args.job](spark, args.tables, args.model if args.job in MODEL_REPORTS else args.kafka)
     else:
         result = JOBS[args.job](spark, args.tables)
     if args.out:

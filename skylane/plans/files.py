@@ -10,6 +10,7 @@ from skylane.modeling import training as MT
 from skylane.operators.metrics import evaluation_summary
 from skylane.operators.cleaning import key_raw
 from skylane.schemas import KEYED
+from skylane.sources.archive import merge_flights, read_archive
 from skylane.sources.csv import read_raw_csv
 from skylane.sources.jsonlines import read_json_lines, write_and_reread
 from skylane.sources.topics import publish_file, read_kafka, read_topic, write_kafka
@@ -20,6 +21,13 @@ def key_files(spark: SparkSession, exports: str | list[str], out: str) -> DataFr
     return write_and_reread(key_raw(read_raw_csv(spark, exports)), out, KEYED)
 
 
+def archive_files(spark: SparkSession, exports: str | list[str], archive: str) -> DataFrame:
+    """Merges CSV export files into the archive of keyed flights in folder ``archive``, and counts the
+    stored flights of each month."""
+    merge_flights(key_raw(read_raw_csv(spark, exports)), archive)
+    return read_archive(spark, archive).groupBy("month").count().orderBy("month")
+
+
 def train_files(spark: SparkSession, flights: str | list[str], out: str) -> DataFrame:
     """Trains the delay model on JSON-lines files of keyed flights and saves it as the latest in the
     model folder ``out``."""

@@ -6,6 +6,7 @@ from skylane.__main__ import JOBS, main
 from skylane.modeling.training import fit_model_stages, save_model
 from skylane.plans.cleaning import KEY_FLIGHTS_SQL
 from skylane.schemas import KEYED, RAW_CSV_HEADER, names
+from skylane.sources.archive import read_archive
 from skylane.sources.jsonlines import read_json_lines
 from skylane.sources.tables import read_table
 from skylane.sources.topics import publish
@@ -38,6 +39,11 @@ def test_exports_become_keyed_flights_and_flights_a_model_that_scores_a_stream(s
     assert main(["evaluate_files", at("keyed"), "--model", at("model"), "--out", at("evaluation")]) == 0
     summary = spark.read.parquet(at("evaluation")).first()
     assert summary["counttotal"] == keyed.count() and summary["correct"] + summary["wrong"] == summary["counttotal"]
+    assert main(["choose_alert_threshold", at("keyed"), "--model", at("model"), "--out", at("thresholds")]) == 0
+    assert spark.read.parquet(at("thresholds")).agg({"flights": "sum"}).first()[0] == keyed.count()
+    for _ in range(2):
+        assert main(["archive_files", at("exports"), "--out", at("archive"), "--show", "1"]) == 0
+    assert read_archive(spark, at("archive")).count() == keyed.distinct().count()
     publish(read_table(spark, tables, "flight_messages"), at("topic"))
     assert main(["stream_enrich", at("topic"), "--model", at("model"), "--out", at("scored"),
                  "--checkpoint", at("checkpoint"), "--once"]) == 0
