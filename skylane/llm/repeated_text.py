@@ -10,7 +10,8 @@ All strings of ``length`` bytes are compared by suffix arrays, spread over the c
    Fragments of an anchor that are too many for one task are compared string by string instead.
 3. The repeated parts go back to their documents, where their union is cut out.
 
-Only hashes and places move for texts that repeat nothing.
+Texts move once, into buckets by document: both steps that need their bytes read them there. Apart
+from that, only hashes and places move.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from skylane.llm.suffix_array import suffix_array
-from skylane.llm.tables import saved
+from skylane.llm.tables import saved, saved_in_buckets
 
 GRAM = 64
 #: Strings of one text that are looked at together; their places fit the low bits of a key.
@@ -152,30 +153,30 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     if length < GRAM + 4:
         raise ValueError(f"length must be {GRAM + 4} or more")
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text")).select(
-        "doc_id", F.xxhash64("text").alias("hash"), F.col("text").cast("binary").alias("text"))
+        "doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"), F.col("text").cast("binary").alias("text"))
+    # Rows that share id and hash have the same text, so what is found in one holds for all.
+    texts = saved_in_buckets(texts, "texts", "id", "hash")
 
     def find(batches):
         for batch in batches:
-            for doc_id, key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for fragment in fragments(text, length):
-                    yield doc_id, key, *fragment
+                    yield doc, key, *fragment
 
-    places = saved(_mapped(texts, "doc_id long, hash long, start long, n long, anchor long, fragment long", find), "fragments")
+    places = saved(_mapped(texts.select("id", "hash", "text"), "id long, hash long, start long, n long, anchor long, fragment long", find), "fragments")
     shared = places.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("copies"), (F.min("fragment") != F.max("fragment")).alias("mixed")).where("copies > 1")
     # Written first: Spark splits a common anchor in a join, but not where it was just counted.
     places = saved(places.join(saved(shared.select("anchor", "mixed"), "anchors"), "anchor"), "shared")
     different = places.groupBy("anchor", "fragment").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct("doc_id", "hash", "start", "n")).alias("at"))
+        F.count(F.lit(1)).alias("copies"), F.first("mixed").alias("mixed"), F.min(F.struct("id", "hash", "start", "n")).alias("at"))
     different = saved(different.where("mixed OR copies > 1"), "different")
 
     # The bytes of one copy of each fragment that must be compared, cut from its document.
-    same = lambda other: texts["doc_id"].eqNullSafe(other["id"]) & (texts["hash"] == other["h"])
-
     def cuts(chosen: DataFrame) -> DataFrame:
-        wanted = chosen.groupBy(F.col("at.doc_id").alias("id"), F.col("at.hash").alias("h")).agg(
+        wanted = chosen.groupBy("at.id", "at.hash").agg(
             F.collect_list(F.struct("anchor", "fragment", "at.start", "at.n")).alias("wanted"))
-        return _mapped(texts.join(wanted, same(wanted)).select("text", "wanted"), "anchor long, fragment long, bytes binary", slices)
+        return _mapped(texts.join(wanted, ["id", "hash"]).select("text", "wanted"), "anchor long, fragment long, bytes binary", slices)
 
     def slices(batches):
         for batch in batches:
@@ -213,9 +214,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     found = different.where("copies > 1").select("anchor", "fragment", whole.alias("found")).union(
         compared.join(different.where("copies > 1"), ["anchor", "fragment"], "left_anti"))
     spans = places.join(found, ["anchor", "fragment"]).select(
-        F.col("doc_id").alias("id"), F.col("hash").alias("h"),
+        "id", "hash",
         F.explode(F.transform("found", lambda s: F.struct((s["a"] + F.col("start")).alias("a"), (s["b"] + F.col("start")).alias("b")))).alias("s"))
-    spans = spans.groupBy("id", "h").agg(F.collect_set("s").alias("spans"))
+    spans = spans.groupBy("id", "hash").agg(F.collect_set("s").alias("spans"))
 
     def remove(batches):
         for batch in batches:
@@ -223,5 +224,5 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 kept, n = cut(text, [(s["a"], s["b"]) for s in found or ()])
                 yield doc_id, len(text), n, kept
 
-    return _mapped(texts.join(spans, same(spans), "left").select("doc_id", "text", "spans"),
+    return _mapped(texts.join(spans, ["id", "hash"], "left").select("doc_id", "text", "spans"),
                    "doc_id long, n_bytes long, n_spans long, kept binary", remove)

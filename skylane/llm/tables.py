@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from skylane.session import new_work_folder
@@ -14,3 +16,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     folder = new_work_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def saved_in_buckets(df: DataFrame, label: str, *keys: str) -> DataFrame:
+    """As :func:`saved`, dealt by the keys into as many buckets as a join has partitions: joins on
+    these keys take the rows from where they lie and only move the other side."""
+    spark, name = df.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", new_work_folder(spark, label)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name alone: the files stay, and the table found above reads them
+    return table
