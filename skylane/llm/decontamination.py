@@ -6,7 +6,8 @@ that some item has can be part of a passage, so the index covers just the stretc
 such words that are long enough for the shortest window; nothing else can match.
 
 A benchmark of more than SLICE_BYTES goes over the documents in slices, one after the other in
-the same tasks: memory stays bounded and no text is shuffled.
+the same tasks. After every STEPS slices the documents are written down, so a task has that many
+slices in memory at most, however large the benchmark is. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,28 +22,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from skylane.llm.fm_index import FMIndex
+from skylane.llm.tables import saved
 
 #: Benchmark text that is sent to the workers at once.
 SLICE_BYTES = 16_000_000
+#: Slices that are searched between two written tables.
+STEPS = 4
+#: Windows that are searched for together.
+BLOCK = 1 << 17
 #: Words are what is left of ASCII letters (in lower case), digits and all beyond ASCII.
 WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+def equal_windows(words: np.ndarray, n: int) -> np.ndarray:
+    """A number for the n words from each position, the same where these words are the same."""
+    kind, width = words.astype(np.int64), 1
+    while width < n:
+        step = min(width, n - width)
+        kind = np.unique(kind[:-step] * (int(kind.max()) + 1) + kind[step:], return_inverse=True)[1]
+        width += step
+    return kind
+
+
 class Passages:
-    """The windows of some benchmark items, as numbers."""
+    """The windows of some benchmark items, as places in one sequence of word numbers."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.numbers: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set] = defaultdict(set)
-        for item, text in items:
+        self.names = [item for item, _ in items]
+        parts = []
+        for _, text in items:
             words = (text or "").encode().translate(WORDS).split()
-            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-            for k in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners[tuple(ids[k:k + window])].add(item)
-        lengths = sorted({len(w) for w in owners})
-        self.windows = {n: [w for w in owners if len(w) == n] for n in lengths}
-        self.owners = {n: [owners[w] - {None} for w in self.windows[n]] for n in lengths}
+            parts.append(np.fromiter((self.numbers.setdefault(w, len(self.numbers) + 1) for w in words), np.int32, len(words)))
+        self.words = np.concatenate([*parts, np.zeros(0, np.int32)])
+        sizes = np.array([len(p) for p in parts], np.int64)
+        ends = np.cumsum(sizes)
+        #: By length: a place of each different window, and the items that have it from ``bounds`` on.
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for n in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+            chosen = np.flatnonzero(sizes >= n if n == window else sizes == n)
+            count = sizes[chosen] - n + 1
+            owner = np.repeat(chosen, count).astype(np.int32)
+            start = np.arange(len(owner)) + np.repeat((ends - sizes)[chosen] - np.cumsum(count) + count, count)
+            kind = equal_windows(self.words, n)[start]
+            order = np.argsort(kind, kind="stable")
+            bounds = np.flatnonzero(np.diff(kind[order], prepend=-1, append=-1))
+            self.windows[n] = start[order[bounds[:-1]]], bounds, owner[order]
+
+    def owners(self, n: int, which: int) -> set:
+        """The item_ids with a window."""
+        _, bounds, owner = self.windows[n]
+        return {self.names[k] for k in owner[bounds[which]:bounds[which + 1]].tolist()} - {None}
 
     def find(self, texts: list[bytes | None]) -> Iterator[tuple[int, list[tuple[int, int]], set]]:
         """Of each text: its words, the spans of words in passages (end exclusive), the items."""
@@ -65,13 +96,15 @@ class Passages:
             of, start, length = (np.array(x) for x in zip(*places))
             base = np.concatenate(([0], np.cumsum(length)[:-1]))
             index, change = FMIndex(text, len(self.numbers) + 1), np.zeros(len(text) + 1, np.int64)
-            for n, windows in self.windows.items():
-                which, at = index.search(np.array(windows))
-                np.add.at(change, at, 1)
-                np.add.at(change, at + n, -1)
-                owner = of[np.searchsorted(base, at, "right") - 1]
-                for k, w in np.unique(np.stack((owner, which)), axis=1).T.tolist():
-                    items[k] |= self.owners[n][w]
+            for n, (starts, _, _) in self.windows.items():
+                all_windows = np.lib.stride_tricks.sliding_window_view(self.words, n)
+                for first in range(0, len(starts), BLOCK):
+                    which, at = index.search(all_windows[starts[first:first + BLOCK]])
+                    np.add.at(change, at, 1)
+                    np.add.at(change, at + n, -1)
+                    owner = of[np.searchsorted(base, at, "right") - 1]
+                    for k, w in np.unique(np.stack((owner, which + first)), axis=1).T.tolist():
+                        items[k] |= self.owners(n, w)
             edges = np.flatnonzero(np.diff(np.cumsum(change[:-1]) > 0, prepend=False, append=False))
             for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
                 run = np.searchsorted(base, a, "right") - 1
@@ -118,6 +151,8 @@ def _marked(docs: DataFrame, benchmark: DataFrame, window: int, cutting: bool) -
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect()
         sent = docs.sparkSession.sparkContext.broadcast([tuple(x) for x in part])
         rows = rows.mapInArrow(_marker(sent, window, k == n - 1, cutting), rows.schema)
+        if k % STEPS == STEPS - 1 and k < n - 1:
+            rows = saved(rows, "searched")
     return rows
 
 

@@ -54,11 +54,12 @@ class FMIndex:
         """Patterns of one length, a row each, searched from the last number to the first:
         (row, position) of every occurrence."""
         rows = np.arange(len(patterns))
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.before))
+        low, high = self.first[patterns[:, -1]], self.first[patterns[:, -1] + 1]
         for column in reversed(range(patterns.shape[1])):
-            number = patterns[rows, column]
-            low = self.first[number] + self.rank(number, low)
-            high = self.first[number] + self.rank(number, high)
+            if column < patterns.shape[1] - 1:
+                number = patterns[rows, column]
+                low = self.first[number] + self.rank(number, low)
+                high = self.first[number] + self.rank(number, high)
             found = high > low
             rows, low, high = rows[found], low[found], high[found]
         n = high - low

@@ -37,6 +37,8 @@ def test_index_finds_every_occurrence():
 @pytest.mark.parametrize("slice_bytes", [16_000_000, 900])
 def test_spans_match_a_plain_search(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(deco, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(deco, "STEPS", 2)
+    monkeypatch.setattr(deco, "BLOCK", 5)
     texts = random_texts(2, 50, 60, "A b C é x9".split(), " ,\n")
     items = [(i, t) for i, t in enumerate(random_texts(4, 14, 9, "a B c É é x9".split()))] + [(None, "a b c b"), (77, None), (78, "é"), (10, "b b")]
     rows = make(texts) + odd_rows()
@@ -48,6 +50,18 @@ def test_spans_match_a_plain_search(spark, monkeypatch, slice_bytes):
     assert found == {(k, n, frozenset(hit), tuple(names)) for k, (n, hit, names) in expected.items()}
 
 
+def test_windows_of_a_large_benchmark_stay_small():
+    chance = np.random.default_rng(3)
+    shared = "the same words open every item of this set "
+    items = [(str(k), shared + " ".join(f"w{x}" for x in chance.integers(0, 20_000, 100))) for k in range(4000)]
+    size = sum(len(t) for _, t in items)
+    passages = deco.Passages(items, 8)
+    starts, bounds, owner = passages.windows[8]
+    assert passages.words.nbytes + starts.nbytes + bounds.nbytes + owner.nbytes < 6 * size
+    found = list(passages.find([shared.encode(), items[7][1].encode(), b"nothing of it"]))
+    assert [(n, spans, len(names)) for n, spans, names in found] == [(9, [(0, 9)], 4000), (109, [(0, 109)], 4000), (3, [], 0)]
+
+
 def test_passages_are_cut_out(spark):
     docs = spark.createDataFrame(make(["Before it. One, two three! After it.", "clean", None]), SCHEMA)
     benchmark = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
