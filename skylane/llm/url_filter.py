@@ -45,11 +45,10 @@ def mine(pages: DataFrame, min_support: float, min_confidence: float) -> DataFra
     baskets = pages.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(
-        F.monotonically_increasing_id().alias("id"), F.col("antecedent").alias("tokens"), "confidence", "support")
+        F.col("antecedent").alias("tokens"), "confidence", "support")
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rarest = rules.select("id", F.explode("tokens").alias("token")).join(single, "token").groupBy("id").agg(
-        F.min_by("token", F.struct("freq", "token")).alias("key"))
-    return rules.join(rarest, "id").select("key", "tokens", "confidence", "support")
+    return (rules.select("*", F.explode("tokens").alias("token")).join(single, "token").groupBy("tokens", "confidence", "support")
+            .agg(F.min_by("token", F.struct("freq", "token")).alias("key")))
 
 
 def judge(pages: DataFrame, rules: dict[str, str], min_support: float = 0.005, min_confidence: float = 0.9) -> DataFrame:
