@@ -86,11 +86,12 @@ def branches(word: str) -> Iterator[tuple[str, int, int]]:
         top[i] -= 1
 
 
-def search(node: dict | list, counts: list[int], level: int, surplus: int, deficit: int) -> Iterator[tuple[str, int]]:
-    """The words at all leaves that the budget reaches, if it is spent whole or not at all."""
+def search(node: dict | list, counts: list[int], level: int, surplus: int, deficit: int) -> Iterator[tuple[bool, list[tuple[str, int]]]]:
+    """All leaves that the budget reaches, if it is spent whole or not at all, and whether the
+    words there have equal counts (it is not spent), so that they find this word as well."""
     if level == GROUPS:
         if surplus == deficit:
-            yield from node
+            yield surplus > 0, node
         return
     count = counts[level]
     if count in node:
@@ -144,8 +145,8 @@ def near_words(words: DataFrame) -> DataFrame:
                     place, trie = (branch, part), {}
                 counts = letter_counts(word)
                 if searches:
-                    pairs.extend((word, n, other, m) for other, m in search(trie, counts, DEALT, surplus, deficit)
-                                 if (not surplus or not deficit or word < other) and one_edit(word, other))
+                    pairs.extend((word, n, other, m) for mutual, leaf in search(trie, counts, DEALT, surplus, deficit)
+                                 for other, m in leaf if (not mutual or word < other) and one_edit(word, other))
                     continue
                 node = trie
                 for count in counts[DEALT:-1]:

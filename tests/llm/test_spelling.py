@@ -35,6 +35,13 @@ def test_variants_match_a_search_of_all_edits(spark, monkeypatch, crowd):
     assert sorted(map(tuple, got.collect())) == plain_groups(counts, letters)
 
 
+def test_replaced_letters_are_found_whichever_word_comes_first(spark):
+    letters = "abcdefghijklmnopqrstuvwxyzàéîõüÿ"
+    counts = {f"w{a}rd{b}": 1 + i for i, (a, b) in enumerate((a, b) for a in letters for b in "ae")}
+    got = spelling.group_variants(spark.createDataFrame(list(counts.items()), "word string, n long"))
+    assert sorted(map(tuple, got.collect())) == plain_groups(counts, letters)
+
+
 def test_words_are_counted_in_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(spelling, "COUNTED", 3)
     texts = ["Letters LETTERS letters-Letters lettersÉ", "Ünder ünder short × 12letters", None] * 3
