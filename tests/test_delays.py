@@ -53,6 +53,14 @@ def test_the_earliest_arrival_may_take_more_flights(spark):
     assert found == {"A": (1100, 3), "Z": (None, None)}
 
 
+def test_trips_are_searched_without_joining_flights_to_flights(spark):
+    # A flight each minute from every airport to the next one.
+    rows = [flight(a, b, t // 60 * 100 + t % 60, t // 60 * 100 + t % 60 + 100) for a, b in ("AB", "BC", "CD", "DE") for t in range(60, 1200)]
+    found = rebook_cancelled(spark.createDataFrame(rows + [flight("A", "D", 800, 900, None), flight("A", "E", 800, 900, None)], RAW))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[2:] for r in found.collect()} == {("D", 800, 1230, 3), ("E", 800, None, None)}
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_percentiles_are_within_a_percent(spark, sf, scratch):
     stored = os.path.join(scratch, "summaries")
