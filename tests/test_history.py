@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylane.modeling.training import load_model
+from skylane.operators import connections
 from skylane.operators.connections import missed_connections
 from skylane.plans import history as H
 from skylane.plans.refresh import retrain_and_promote
@@ -48,6 +49,15 @@ def test_connections_at_the_edges_of_their_time(spark):
     assert [tuple(r) for r in found] == [("ATL", 3, 1, pytest.approx(1 / 3))]
 
 
+def test_more_flights_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(connections, "FLIGHTS_PER_TASK", 100)
+    found = missed_connections(read_table(spark, data_dir("sf0.01"), "ontime_raw"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # 30,000 flights; no shuffle comes between their repetitions and the minutes of a route.
+    assert "301), REPARTITION_BY_NUM" in plan
+    assert_same(found, data_dir("sf0.01"), H.MISSED_CONNECTIONS_BY_HUB_SQL)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_flight_store_matches_sql_however_batches_are_cut(spark, sf, scratch, monkeypatch):
     monkeypatch.setattr(outputs, "MERGE_EVERY", 2)
