@@ -52,6 +52,14 @@ def is_single(parsed: Column, of_array: bool = False) -> Column:
     return F.coalesce((F.size(values) == 2) & value_of(parsed).isNotNull() & (marker == parsed["mark"]), F.lit(False))
 
 
+def single_record(df: DataFrame, text: Column, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and ``_record``: the text's record, or null when it is not exactly one
+    JSON object. The test stands here once: repeated for every field, it makes a generated
+    method that is too long for the JVM to compile."""
+    staged = df.select(*keep, parse_single_object(text, schema).alias("_parsed"))
+    return staged.select(*keep, F.when(is_single(F.col("_parsed")), value_of(F.col("_parsed"))).alias("_record"))
+
+
 def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
                     keep: list[str] | None = None, flag: str | None = "decoded") -> DataFrame:
     """Typed record fields of each message, one output row per message.
@@ -61,11 +69,8 @@ def decode_messages(df: DataFrame, schema: T.StructType, msg: str = "msg",
     Rows that do not decode have all record fields null. Each message is
     parsed once: the fields come out of a one-record ``inline``, which later
     filters cannot be pushed below."""
-    parsed = parse_single_object(F.col(msg), schema)
-    staged = df.select(*(keep or []), parsed.alias("_parsed"))
-    ok = is_single(F.col("_parsed"))
-    fields = [F.when(ok, value_of(F.col("_parsed"))[f.name]).alias(f.name) for f in schema.fields]
-    record = F.struct(*([ok.alias(flag)] if flag else []), *fields)
+    staged, found = single_record(df, F.col(msg), schema, keep or []), F.col("_record")
+    record = F.struct(*([found.isNotNull().alias(flag)] if flag else []), *[found[f.name].alias(f.name) for f in schema.fields])
     return staged.select(*(keep or []), F.inline(F.array(record)))
 
 

@@ -43,6 +43,13 @@ def _messages(spark: SparkSession, topic: str | DataFrame,
     return stream_topic(spark, topic, max_files_per_trigger)
 
 
+def _spread(messages: DataFrame) -> DataFrame:
+    """The messages, dealt by their position over all cores. Spark reads a topic file of one row
+    group in one task, and to decode a message costs far more than to move it."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, "topic_partition", "topic_offset")
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None,
                available_now: bool = False, fmt: str = "parquet") -> StreamingQuery:
     writer = (df.writeStream.format(fmt).outputMode("append")
@@ -114,7 +121,7 @@ def stream_score(spark: SparkSession, topic_path: str | DataFrame, model_path: s
     loaded once, before the stream starts; unusable messages are skipped (see
     ``stream_reject_quarantine`` for where they go)."""
     model = load_model(model_path)
-    scored, _ = score_stream(_messages(spark, topic_path, max_files_per_trigger), model)
+    scored, _ = score_stream(_spread(_messages(spark, topic_path, max_files_per_trigger)), model)
     return _file_sink(scored, out, checkpoint, trigger, available_now)
 
 
@@ -126,7 +133,7 @@ def stream_sink(spark: SparkSession, topic_path: str | DataFrame, out_topic_path
     an output topic folder (null fields left out), checkpointed. With
     ``kafka_servers`` they go to the Kafka topic ``topic`` instead of the folder;
     Kafka may get the messages of a repeated micro-batch twice."""
-    stream = _messages(spark, topic_path, max_files_per_trigger)
+    stream = _spread(_messages(spark, topic_path, max_files_per_trigger))
     records = decoded_records(stream, FLIGHT, keep=["topic_partition", "topic_offset"])
     out = records.select(
         F.lit(topic).alias("topic"), "topic_partition", "topic_offset",
@@ -145,7 +152,7 @@ def stream_reject_quarantine(spark: SparkSession, topic_path: str | DataFrame, m
     """Route messages the scorer cannot use, with their reason and unchanged
     text, to a reject folder; the stream goes on."""
     vocab = vocabulary(load_model(model_path))
-    rejects = rejected(screen(_messages(spark, topic_path, max_files_per_trigger), vocab))
+    rejects = rejected(screen(_spread(_messages(spark, topic_path, max_files_per_trigger)), vocab))
     return _file_sink(rejects, out, checkpoint, trigger, available_now)
 
 
@@ -164,7 +171,7 @@ def stream_enrich(spark: SparkSession, topic_path: str | DataFrame, model_path:
     vocab = vocabulary(model)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        screened = screen(batch, vocab).persist()
+        screened = screen(_spread(batch), vocab).persist()
         try:
             received = screened.count()
             if received == 0:
@@ -289,7 +296,7 @@ def stream_prediction_reports(spark: SparkSession, scored_topic_path: str | Data
     fields = T.StructType([f for f in SCORED_READ.fields if f.name in used])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table = prediction_report_table(decoded_records(batch, fields), reports).persist()
+        table = prediction_report_table(decoded_records(_spread(batch), fields), reports).persist()
         try:
             if table.isEmpty():
                 return

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylane.functions.messages import is_single, parse_single_object, value_of
+from skylane.functions.messages import single_record
 from skylane.schemas import FLIGHT, MESSAGE_POSITION, names
 
 FEATURE_FIELDS = ("dofW", "carrier", "origin", "dest", "crsdephour", "crsdeptime",
@@ -40,7 +40,7 @@ def vocabulary(model) -> dict[str, list[str]]:
     raise ValueError("the model has no category indexer")
 
 
-def _reason(msg: Column, decoded: Column, record: Column, vocab: dict[str, list[str]]) -> Column:
+def _reason(msg: Column, record: Column, vocab: dict[str, list[str]]) -> Column:
     numbers = {f.name for f in FLIGHT.fields if isinstance(f.dataType, T.DoubleType)}
     missing = reduce(lambda a, b: a | b, [
         record[f].isNull() | (F.isnan(record[f]) if f in numbers else F.lit(False)) for f in FEATURE_FIELDS])
@@ -48,7 +48,7 @@ def _reason(msg: Column, decoded: Column, record: Column, vocab: dict[str, list[
         ~record[c].cast(T.StringType()).isin(values) for c, values in vocab.items()])
     delay = record["depdelay"]
     return (F.when(msg.isNull(), "null")
-            .when(~decoded, "undecodable")
+            .when(record.isNull(), "undecodable")
             .when(missing, "missing_feature")
             .when(unseen, "unseen_category")
             .when(delay < 0, "negative_delay")
@@ -60,13 +60,11 @@ def screen(messages: DataFrame, vocab: dict[str, list[str]], msg: str = "msg") -
     when it can be scored) and the typed Flight fields. Works on a stream or a
     batch."""
     keep = [c for c in messages.columns if c not in names(FLIGHT)]
-    parsed = messages.select(*keep, parse_single_object(F.col(msg), FLIGHT).alias("_parsed"))
-    decoded = is_single(F.col("_parsed"))
-    record = value_of(F.col("_parsed"))
+    parsed, record = single_record(messages, F.col(msg), FLIGHT, keep), F.col("_record")
     # Reason and fields leave as one record through ``inline``: a filter on the
     # reason then stays above the parse instead of re-parsing the message.
-    judged = F.struct(_reason(F.col(msg), decoded, record, vocab).alias("reason"),
-                      *[F.when(decoded, record[f.name]).alias(f.name) for f in FLIGHT.fields])
+    judged = F.struct(_reason(F.col(msg), record, vocab).alias("reason"),
+                      *[record[f.name].alias(f.name) for f in FLIGHT.fields])
     return parsed.select(*keep, F.inline(F.array(judged)))
 
 

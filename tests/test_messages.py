@@ -1,6 +1,7 @@
 """Decoding and encoding of JSON messages."""
 
 import json
+import re
 
 from skylane.functions.messages import decode_messages, decoded_records, encode_json
 from skylane.schemas import FLIGHT
@@ -69,3 +70,12 @@ def test_a_feature_that_is_not_a_number_is_screened(spark):
     texts = [json.dumps(whole), json.dumps(whole | {"dist": "NaN"}), "null", json.dumps(whole) + "]"]
     found = screen(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, msg string"), {"carrier": ["AA"]})
     assert [r["reason"] for r in sorted(found.select("k", "reason").collect())] == [None, "missing_feature", "undecodable", "undecodable"]
+
+
+def test_generated_methods_are_short_enough_to_be_compiled(spark, capsys):
+    df = spark.createDataFrame([(i, m) for i, (m, _) in enumerate(MSGS)], "k int, msg string")
+    places = {c: ["AA", "ATL"] for c in ("carrier", "origin", "dest", "dofW")}
+    for found in screen(df, places), screen(df, places).where("reason IS NOT NULL"), decode_messages(df, FLIGHT, keep=["k"]):
+        found.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer ones

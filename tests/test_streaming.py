@@ -131,6 +131,17 @@ def test_reject_quarantine_keeps_text(spark, topic, model_path, scratch):
     assert rejects.where("reason = 'undecodable' AND msg = 'not json'").count() == 1
 
 
+def test_one_topic_file_is_screened_by_several_tasks(spark, model_path, scratch):
+    rows = [(i, f"made-up junk {i}") for i in range(200)]
+    messages = as_messages(spark.createDataFrame(rows, "k int, msg string").coalesce(1), "t")
+    publish(messages, f"{scratch}/topic")
+    out, ckpt = os.path.join(scratch, "rejects"), os.path.join(scratch, "ckpt")
+    drain(J.stream_reject_quarantine(spark, f"{scratch}/topic", model_path, out, ckpt, available_now=True))
+    rejects = spark.read.parquet(out)
+    assert sorted(r["msg"] for r in rejects.collect()) == sorted(m for _, m in rows)
+    assert len(rejects.inputFiles()) > 1
+
+
 def test_enrich_publishes_scored_messages(spark, topic, model_path, scratch):
     out, ckpt = os.path.join(scratch, "enrich"), os.path.join(scratch, "ckpt")
     drain(J.stream_enrich(spark, topic, model_path, out, ckpt, max_files_per_trigger=1, available_now=True))
