@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from skylane.llm import range_coder
 from skylane.llm.tokens import ID, encoder
 
-IDS, DOCS, END = b"tok\x00ids\x01", b"tok\x00docs", "\r\n"
+IDS, DOCS, END = b"tok\x00ids\x02", b"tok\x00docs", "\r\n"
 #: Mark, entries, bytes of the body, crc32 of the ids or of the body.
 HEAD = struct.Struct("<8sIII")
 #: A document: whether it has a doc_id, the doc_id, its number of ids.
@@ -68,19 +68,18 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     """Writes the ids of all texts, each with end_id behind it, to a new folder. The names of
     the files follow their doc_ids; a null text is empty, null doc_ids come first, and documents
     with the same doc_id are in the order of their texts' hashes."""
-    end = int(end_id).to_bytes(ID.itemsize, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, held, parts, size = encoder(tokenizer), [], [], 0
         records = lambda: pa.RecordBatch.from_arrays([pa.array(
-            list(group_records(held, np.frombuffer(b"".join(parts), ID))), pa.binary())], ["record"])
+            list(group_records(held, np.concatenate(parts))), pa.binary())], ["record"])
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1)
-            for k in range(0, len(keys), 200):
-                for key, ids in zip(keys[k:k + 200], own.encode(texts[k:k + 200].to_pylist())):
-                    held.append((key, len(ids) // ID.itemsize + 1))
-                    parts += [ids, end]
-                    size += held[-1][1]
+            for k in range(0, len(keys), 3000):
+                ids, sizes = own.encode_column(texts[k:k + 3000])
+                held += zip(keys[k:k + 3000], (sizes + 1).tolist())
+                parts.append(np.insert(ids, np.cumsum(sizes), end_id))
+                size += len(parts[-1])
                 if size >= GROUP:
                     yield records()
                     held, parts, size = [], [], 0

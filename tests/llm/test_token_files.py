@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,3 +47,13 @@ def test_damage_is_reported():
 def test_an_empty_table_has_no_documents(spark, scratch):
     token_files.write(spark.createDataFrame([], SCHEMA), f"{scratch}/t", vocabulary("byte_bpe_50k.json"), 0)
     assert token_files.read(spark, f"{scratch}/t").count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_columns_get_the_ids_of_whole_texts(name):
+    texts = ["", None, "a", " a, b.", "a ", "\n", "one\n\ntwo", "don't  stop", "Über  été, ça.", "12,5 % x\ty", "a <|endoftext|> b", "你好, é."]
+    texts += random_texts(3, 50, 40, ["the", "words,", "é.", "!", "x.y"], " \n")
+    own = Encoder(vocabulary(name))
+    ids, sizes = own.encode_column(pa.array(texts, pa.string())[1:])
+    expected = [own.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+    assert sizes.tolist() == list(map(len, expected)) and ids.tolist() == sum(expected, [])
