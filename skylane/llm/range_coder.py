@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK, LANES = 4096, 2048
+BLOCK, LANES = 2048, 2048
 #: Ids are below 2 ** 16. Up to 2 ** SMALL they share a magnitude.
 BITS, SMALL = 16, 8
 OUTCOMES = 3 + BITS - SMALL
@@ -124,7 +124,7 @@ def _turned(table: np.ndarray) -> np.ndarray:
 
 
 def encode(blocks: list[np.ndarray]) -> list[bytes]:
-    """Each block of 1 to BLOCK ids, coded."""
+    """Each block of at least one id, coded."""
     if any(b.max() >> BITS for b in blocks):
         raise ValueError(f"ids must be below {1 << BITS}")
     steps = max(map(len, blocks))
